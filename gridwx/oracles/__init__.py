@@ -1,0 +1,18 @@
+"""Reference SQL (DuckDB dialect) stating what some queries return.
+
+Each ``<name>.sql`` file here is written independently of the Spark code, over views
+named like the landed tables; the tests compare the Spark result with it.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def sql_by_query() -> dict[str, str]:
+    """Query name to SQL text, for every ``.sql`` file in this package."""
+    out = {}
+    for item in resources.files(__name__).iterdir():
+        if item.name.endswith(".sql"):
+            out[item.name[:-4]] = item.read_text(encoding="utf-8")
+    return out
