@@ -48,3 +48,14 @@ def ratio_percent(num: Column | str, den: Column | str, digits: int | None = Non
     d = F.col(den) if isinstance(den, str) else den
     pct = F.when(d != F.lit(0.0), F.lit(100.0) * n / d)
     return round_half_away(pct, digits) if digits is not None else pct
+
+
+def exact_percent(num: Column | str, den: Column | str, digits: int = 2) -> Column:
+    """round(100 * num / den, digits) on decimal inputs, half away from zero, as a double;
+    NULL when either side is NULL or the denominator is 0."""
+    n = F.col(num) if isinstance(num, str) else num
+    d = F.col(den) if isinstance(den, str) else den
+    # Narrow decimals keep 16 fractional digits through the division, so the final
+    # rounding sees the exact quotient.
+    q = (n * F.lit(100)).cast("decimal(22,9)") / d.cast("decimal(20,9)")
+    return F.when(d != F.lit(0), F.round(q, digits)).cast("double")

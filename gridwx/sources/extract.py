@@ -93,11 +93,11 @@ def request_plan(runs: DataFrame, areas: DataFrame, sites: DataFrame) -> DataFra
     chunks = run_chunks(runs).withColumnRenamed("source", "requested")
     chosen = chunks.join(F.broadcast(selection), "requested", "inner").drop("requested")
     grid_targets = areas.select("area_code", F.lit(None).cast("string").alias("site_code"),
-                                F.lit("grid").alias("_kind")).dropDuplicates(["area_code"])
+                                F.lit("grid").alias("_kind")).distinct()
     site_area = sites.join(
         sized_broadcast(areas.select(F.col("area_id").alias("_aid"), F.col("area_code"))),
         F.col("area_id") == F.col("_aid"), "left")
-    weather_targets = site_area.select("area_code", "site_code", F.lit("weather").alias("_kind")).dropDuplicates(["site_code"])
+    weather_targets = site_area.select("area_code", "site_code", F.lit("weather").alias("_kind"))
     targets = sized_broadcast(grid_targets.unionByName(weather_targets))
     kind = F.when(F.col("source").isin(*WEATHER_SOURCES), F.lit("weather")).otherwise(F.lit("grid"))
     plan = chosen.withColumn("_kind", kind).join(targets, "_kind", "inner")
