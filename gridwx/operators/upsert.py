@@ -29,6 +29,7 @@ from gridwx.sources import fs
 PARTITION = "month"
 STAGING = "_staging"
 COMMITTED = "_COMMITTED"
+TABLE_MARK = "_TABLE"
 
 
 class SchemaDriftError(ValueError):
@@ -84,7 +85,9 @@ class MonthTable:
     order: Sequence[str] = ("extracted_at",)
 
     def exists(self) -> bool:
-        return fs.exists(self.spark, self.path) and fs.exists(self.spark, f"{self.path}/_SUCCESS")
+        """True once a write has published the table (a dynamic partition overwrite leaves
+        no ``_SUCCESS`` at the root, so the table keeps its own mark)."""
+        return fs.exists(self.spark, f"{self.path}/{TABLE_MARK}")
 
     def read(self) -> DataFrame:
         """The table without its partition column."""
@@ -100,6 +103,7 @@ class MonthTable:
         """Replace the whole table."""
         (with_month(df).write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy(PARTITION).parquet(self.path))
+        fs.write_marker(self.spark, f"{self.path}/{TABLE_MARK}", "month-partitioned parquet")
         return self.read()
 
     def upsert(self, batch: DataFrame, how: str = "replace", run_id: str | None = None) -> DataFrame:
@@ -165,4 +169,6 @@ class MonthTable:
             merged = merged.select(*spark.read.parquet(self.path).columns)
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(PARTITION).parquet(self.path))
+        if not self.exists():
+            fs.write_marker(spark, f"{self.path}/{TABLE_MARK}", "month-partitioned parquet")
         fs.write_marker(spark, f"{stage}/{COMMITTED}", "ok")

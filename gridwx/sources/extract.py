@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridwx.operators.dedup import latest_by_key
 from gridwx.operators.joins import sized_broadcast
 
 LOOKBACK_DAYS = 7
@@ -186,14 +187,14 @@ def site_month_responses(silver_weather: DataFrame, sites: DataFrame, areas: Dat
         F.to_json(F.struct("latitude", "longitude", daily.alias("daily"))).alias("response"))
 
 
-def bundle_weather_responses(responses: DataFrame) -> DataFrame:
+def bundle_weather_responses(responses: DataFrame, by=("area_code", "month")) -> DataFrame:
     """One document per (area_code, month): the area's per-site responses of that month in
     one JSON array, each tagged with its site as ``ciudad``, in site order.
 
     Each bundle holds one element per site of the area, so its size is bounded by the
     area's site count, not by the data volume.
     """
-    grouped = responses.groupBy("area_code", "month").agg(
+    grouped = responses.groupBy(*by).agg(
         F.array_sort(F.collect_list(F.struct("site_code", "response"))).alias("_els"))
 
     def element(s):
@@ -205,15 +206,51 @@ def bundle_weather_responses(responses: DataFrame) -> DataFrame:
             F.try_variant_get(r, "$.daily", "variant").alias("daily"))
 
     elements = F.transform("_els", element)
-    return grouped.select("area_code", "month", F.to_json(elements).alias("payload"))
+    return grouped.select(*by, F.to_json(elements).alias("payload"))
 
 
 def envelope(df: DataFrame, source: str | F.Column, extracted_at, payload: str = "payload") -> DataFrame:
     """Add ``body``: the payload (JSON text) wrapped with its source and UTC extraction stamp,
     as one single-line JSON envelope."""
-    stamp = F.date_format(F.lit(extracted_at).cast("timestamp") if not isinstance(extracted_at, F.Column)
-                          else extracted_at, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx")
+    ts = extracted_at if isinstance(extracted_at, F.Column) else F.lit(extracted_at).cast("timestamp")
+    stamp = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx")
     src = F.lit(source) if isinstance(source, str) else source
     body = F.to_json(F.struct(stamp.alias("extracted_at"), src.alias("source"),
                               F.parse_json(F.col(payload)).alias("payload")))
     return df.withColumn("body", body)
+
+
+REQUEST_KEYS = ("source", "area_code", "site_code", "chunk_start", "chunk_end")
+
+
+def attach_recorded(spec: DataFrame, recorded: DataFrame) -> DataFrame:
+    """Take each planned request's response from recorded responses (a replay of the
+    services), keyed by source, target and chunk; NULL targets match NULL."""
+    rec = recorded.select(*[F.col(k).alias(f"_r_{k}") for k in REQUEST_KEYS], "response")
+    cond = [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in REQUEST_KEYS]
+    return spec.join(rec, cond, "left").drop(*[f"_r_{k}" for k in REQUEST_KEYS])
+
+
+def land_responses(responses: DataFrame, runs: DataFrame) -> DataFrame:
+    """Landed documents for fetched responses: one envelope per (run, source, area, month),
+    stamped with the run's instant; weather responses of an area's sites are bundled.
+
+    Returns doc_id, source_file, run_id, extracted_at and body for every envelope, and
+    keeps, per file path, only the newest run's envelope (a re-extraction replaces the
+    month's file).
+    """
+    stamps = distinct_runs(runs).select("run_id", F.col("run_ts").alias("extracted_at"))
+    r = responses.where(F.col("response").isNotNull()).withColumn("month", F.date_format("chunk_start", "yyyy-MM"))
+    grid = r.where(F.col("source").isin(*GRID_SOURCES)).select(
+        "run_id", "source", "area_code", "month", F.col("response").alias("payload"))
+    weather = bundle_weather_responses(
+        r.where(F.col("source").isin(*WEATHER_SOURCES)).where(F.col("area_code").isNotNull()),
+        by=("run_id", "area_code", "month"),
+    ).withColumn("source", F.lit("weather_daily"))
+    docs = grid.unionByName(weather).join(stamps, "run_id", "inner")
+    path = F.concat_ws("/", F.lit("raw"), F.col("source"), F.col("area_code"), F.concat(F.col("month"), F.lit(".json")))
+    docs = envelope(docs.withColumn("source_file", path), F.col("source"), F.col("extracted_at"))
+    newest = latest_by_key(docs.select("source_file", "extracted_at", "run_id", "body"), ["source_file"],
+                           ["extracted_at", "run_id"])
+    return newest.select(F.xxhash64("source_file", "run_id").alias("doc_id"), "source_file", "run_id",
+                         "extracted_at", "body")
