@@ -28,7 +28,7 @@ def local_day(col: Column | str) -> Column:
     ``2025-03-28T00:00:00+01:00`` is 2025-03-28; going through a UTC instant would move
     it to the day before. Text that is not a date gives NULL.
     """
-    return F.try_to_date(F.substring(_c(col), 1, 10), "yyyy-MM-dd")
+    return F.substring(_c(col), 1, 10).try_cast("date")
 
 
 def week_start(col: Column | str) -> Column:

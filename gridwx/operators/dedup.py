@@ -12,16 +12,18 @@ def latest_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     """Keep, per key, the whole row whose ``order`` columns are largest, compared in turn.
 
     The newest extraction wins even when its measures are NULL; the later ``order``
-    columns break ties (for instance a reading or document id), and the remaining
-    columns make the choice total, so equal copies collapse to one row.
+    columns break ties (for instance a reading or document id). ``order`` must identify
+    a row within its key up to exact copies (equal reading ids are equal rows), so
+    repeated deliveries collapse to one row.
 
-    This is a grouped ``max`` over a struct, not a window: Spark computes a partial
-    maximum per key on the map side before the shuffle, so a key re-extracted thousands
-    of times ships one row per input partition instead of every version.
+    This is a grouped ``max_by``, not a window: Spark computes a partial maximum per key
+    on the map side before the shuffle, so a key re-extracted thousands of times ships
+    one row per input partition instead of every version.
     """
     keys = list(keys)
     order = list(order)
-    rest = [c for c in df.columns if c not in keys and c not in order]
-    packed = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])
-    picked = df.groupBy(*keys).agg(F.max(packed).alias("_latest"))
+    rest = [c for c in df.columns if c not in keys]
+    packed = F.struct(*[F.col(c) for c in rest])
+    version = F.struct(*[F.col(c) for c in order])
+    picked = df.groupBy(*keys).agg(F.max_by(packed, version).alias("_latest"))
     return picked.select(*[F.col(c) if c in keys else F.col("_latest")[c].alias(c) for c in df.columns])

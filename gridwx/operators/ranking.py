@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridwx.operators.joins import sized_broadcast
 
 
 def category_totals(df: DataFrame, by: Sequence[str], cat: str, value: str, out: str = "total") -> DataFrame:
@@ -32,18 +31,22 @@ def top_n_with_other(
     """Keep the ``n`` largest categories per group by their total over all periods; the
     rest become ``other``. Returns one row per (group, period, label) with the summed
     ``value`` and a 0-based ``rank`` (``other`` takes ``n``).
+
+    Rows are first reduced to one per (group, period, category) with a partial
+    aggregate; ranking and relabelling then work on those sums only, whose count is
+    bounded by periods x categories per group. Both uses of the reduced frame share one
+    shuffle (exchange reuse).
     """
-    totals = category_totals(df, by, cat, value, "_total")
-    top = top_n(totals, by, cat, "_total", n, "_pos").select(
-        *[F.col(k).alias(f"_by_{k}") for k in by], F.col(cat).alias("_top"), (F.col("_pos") - 1).alias("_rank"))
-    top = sized_broadcast(top)
-    join_cond = [F.col(k).eqNullSafe(F.col(f"_by_{k}")) for k in by] + [F.col(cat) == F.col("_top")]
-    labelled = df.join(top, join_cond, "left").select(
-        *by, period, value,
-        F.coalesce(F.col("_top"), F.lit(other)).alias(label),
+    per_period = df.groupBy(*by, period, cat).agg(
+        F.sum(value).alias("_v"), F.sum(F.coalesce(F.col(value), F.lit(0.0))).alias("_v0"))
+    totals = per_period.groupBy(*by, cat).agg(F.sum("_v0").alias("_total"))
+    top = top_n(totals, by, cat, "_total", n, "_pos").select(*by, cat, (F.col("_pos") - 1).alias("_rank"))
+    labelled = per_period.join(top, [*by, cat], "left").select(
+        *by, period, "_v",
+        F.when(F.col("_rank").isNotNull(), F.col(cat)).otherwise(F.lit(other)).alias(label),
         F.coalesce(F.col("_rank"), F.lit(n)).cast("int").alias(rank),
     )
-    return labelled.groupBy(*by, period, label, rank).agg(F.sum(value).alias(value))
+    return labelled.groupBy(*by, period, label, rank).agg(F.sum("_v").alias(value))
 
 
 def peak_row(df: DataFrame, by: Sequence[str], value: str, order: str, keep: Sequence[str] = ()) -> DataFrame:

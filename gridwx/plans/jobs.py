@@ -100,20 +100,34 @@ def build_fact_demand_weather(spark: SparkSession, root: str) -> DataFrame:
     return _written(fact(spark, root), os.path.join(run_folder(spark, "gold"), "fact_demand_weather"))
 
 
-def _gold_tables(spark: SparkSession, root: str, folder: str) -> dict[str, DataFrame]:
+def materialized_silver(spark: SparkSession, root: str, folder: str) -> dict[str, DataFrame]:
+    """Write the three silver tables (month-partitioned) below ``folder`` and return them
+    read back, so several gold tables and rules scan them instead of recomputing them."""
+    built = {
+        "silver_demand": (silver_demand(spark, root), silver.DEMAND_KEYS),
+        "silver_generation": (silver_generation(spark, root), silver.GENERATION_KEYS),
+        "silver_weather": (silver_weather(spark, root), silver.WEATHER_KEYS),
+    }
+    return {name: MonthTable(spark, os.path.join(folder, name), keys).write_full(df)
+            for name, (df, keys) in built.items()}
+
+
+def _gold_tables(spark: SparkSession, root: str, folder: str, tables: dict[str, DataFrame] | None = None):
     t = Landed(spark, root)
-    return build_gold(spark, silver_demand(spark, root), silver_generation(spark, root),
-                      silver_weather(spark, root), t.weather_sites, t.grid_areas, folder)
+    s = tables or materialized_silver(spark, root, os.path.join(folder, "silver"))
+    return build_gold(spark, s["silver_demand"], s["silver_generation"], s["silver_weather"],
+                      t.weather_sites, t.grid_areas, folder)
 
 
 def quality_gate(spark: SparkSession, root: str) -> DataFrame:
     """The sixteen rules over silver and gold; the report is written, and the gate's
     verdict decides whether anything downstream may be written."""
     folder = run_folder(spark, "quality")
-    tables = _gold_tables(spark, root, os.path.join(folder, "gold"))
+    s = materialized_silver(spark, root, os.path.join(folder, "silver"))
+    tables = _gold_tables(spark, root, os.path.join(folder, "gold"), s)
     report = quality.report(
-        spark, silver_demand=silver_demand(spark, root), silver_generation=silver_generation(spark, root),
-        silver_weather=silver_weather(spark, root), dim_date=tables["dim_date"],
+        spark, silver_demand=s["silver_demand"], silver_generation=s["silver_generation"],
+        silver_weather=s["silver_weather"], dim_date=tables["dim_date"],
         dim_technology=tables["dim_technology"], fact_demand_weather=tables["fact_demand_weather"],
         fact_generation=tables["fact_generation"])
     return _written(report, os.path.join(folder, "report"))

@@ -223,6 +223,22 @@ def envelope(df: DataFrame, source: str | F.Column, extracted_at, payload: str =
 REQUEST_KEYS = ("source", "area_code", "site_code", "chunk_start", "chunk_end")
 
 
+def newest_per_file(spec: DataFrame, runs: DataFrame) -> DataFrame:
+    """Only the requests of the newest run for each landed file (source, area, month).
+
+    A re-extraction replaces the month's file, so when a batch of runs is replayed at
+    once the older runs' requests for the same file would be overwritten; they are not
+    fetched. The choice is made on (file, run) pairs, a short list per file.
+    """
+    stamps = distinct_runs(runs).select("run_id", "run_ts")
+    files = spec.select("run_id", "source", "area_code", F.date_format("chunk_start", "yyyy-MM").alias("_month")).distinct()
+    newest = latest_by_key(files.join(stamps, "run_id", "inner"), ["source", "area_code", "_month"], ["run_ts", "run_id"])
+    keep = newest.select("run_id", "source", "area_code", "_month")
+    tagged = spec.withColumn("_month", F.date_format("chunk_start", "yyyy-MM"))
+    cond = [tagged[k].eqNullSafe(keep[k]) for k in ("run_id", "source", "area_code", "_month")]
+    return tagged.join(keep, cond, "left_semi").drop("_month")
+
+
 def attach_recorded(spec: DataFrame, recorded: DataFrame) -> DataFrame:
     """Take each planned request's response from recorded responses (a replay of the
     services), keyed by source, target and chunk; NULL targets match NULL."""
