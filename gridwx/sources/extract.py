@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridwx.operators.dedup import latest_by_key
-from gridwx.operators.joins import sized_broadcast
+from gridwx.operators.joins import fan_out_join, sized_broadcast
 
 LOOKBACK_DAYS = 7
 GRID_SOURCES = ("grid_demand", "grid_generation")
@@ -85,8 +85,8 @@ def request_plan(runs: DataFrame, areas: DataFrame, sites: DataFrame) -> DataFra
     """One request per (run, chunk, selected source, target area or site).
 
     Grid sources target every area; the weather source targets every site, tagged with
-    its area. The source map and the target lists are small and broadcast after a size
-    check; the chunks side carries the data volume.
+    its area. The output is by definition every chunk times every target of its kind;
+    the smaller side is broadcast after a size check, else the product is salted.
     """
     spark = runs.sparkSession
     selection = spark.createDataFrame(
@@ -99,9 +99,9 @@ def request_plan(runs: DataFrame, areas: DataFrame, sites: DataFrame) -> DataFra
         sized_broadcast(areas.select(F.col("area_id").alias("_aid"), F.col("area_code"))),
         F.col("area_id") == F.col("_aid"), "left")
     weather_targets = site_area.select("area_code", "site_code", F.lit("weather").alias("_kind"))
-    targets = sized_broadcast(grid_targets.unionByName(weather_targets))
+    targets = grid_targets.unionByName(weather_targets)
     kind = F.when(F.col("source").isin(*WEATHER_SOURCES), F.lit("weather")).otherwise(F.lit("grid"))
-    plan = chosen.withColumn("_kind", kind).join(targets, "_kind", "inner")
+    plan = fan_out_join(chosen.withColumn("_kind", kind), targets, "_kind")
     return plan.select("run_id", "chunk_start", "chunk_end", "source", "area_code", "site_code")
 
 
