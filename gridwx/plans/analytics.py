@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gridwx.functions.dates import local_day
 from gridwx.functions.numeric import cooling_degree_days, heating_degree_days
+from gridwx.operators.joins import sized_broadcast
 from gridwx.operators.measures import share_of_sums, weekly_totals
 from gridwx.operators.quality import check_accepted_values, check_range
 from gridwx.operators.ranking import category_totals, peak_row, top_n
@@ -148,3 +149,40 @@ def repeated_deliveries(tables: Sequence[tuple[str, DataFrame]]) -> DataFrame:
         for name, df in tables
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+def area_monthly_degree_days(fact: DataFrame) -> DataFrame:
+    """Heating and cooling degree-day totals per area and calendar month, with the number
+    of fact days and the mean of the daily mean temperature."""
+    return fact.groupBy("area_code", F.trunc("day", "month").alias("month")).agg(
+        F.sum("heating_degree_days").alias("heating_degree_days"),
+        F.sum("cooling_degree_days").alias("cooling_degree_days"),
+        F.avg("temp_mean_c").alias("mean_temp_c"),
+        F.count(F.lit(1)).alias("days"))
+
+
+def weekday_demand_profile(fact: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Mean daily demand per area and ISO weekday, with the weekday's name and the number
+    of days with a demand value: the working-calendar effect on demand."""
+    cal = sized_broadcast(calendar.select("day", "iso_weekday", "day_name"))
+    return fact.join(cal, "day", "inner").groupBy("area_code", "iso_weekday", "day_name").agg(
+        F.avg("demand_mwh").alias("mean_demand_mwh"), F.count("demand_mwh").alias("days"))
+
+
+def demand_revisions(demand_readings: DataFrame) -> DataFrame:
+    """Per (area, day) delivered in more than one extraction: how many distinct
+    extractions, the first and the last value (earliest and latest stamp, ties to the
+    smaller and the larger reading id), the change between them, and how many days after
+    the business day the last extraction came."""
+    rows = demand_readings.where(F.col("area_code").isNotNull()).select(
+        "area_code", local_day("reading_time").alias("day"), "demand_mwh", "extracted_at", "reading_id")
+    version = F.struct("extracted_at", "reading_id")
+    per_key = rows.groupBy("area_code", "day").agg(
+        F.count_distinct("reading_id").alias("versions"),
+        F.min_by("demand_mwh", version).alias("first_value"),
+        F.max_by("demand_mwh", version).alias("last_value"),
+        F.max("extracted_at").alias("last_extracted_at"))
+    return per_key.where(F.col("versions") > 1).select(
+        "area_code", "day", "versions", "first_value", "last_value",
+        (F.col("last_value") - F.col("first_value")).alias("change"), "last_extracted_at",
+        F.datediff(F.to_date("last_extracted_at"), F.col("day")).cast("bigint").alias("days_late"))

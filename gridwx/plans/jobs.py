@@ -6,6 +6,7 @@ session's checkpoint root and return what they wrote, read back from storage.
 
 from __future__ import annotations
 
+import functools
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from gridwx.operators.upsert import MonthTable, after_watermark
 from gridwx.plans import analytics, dashboard, gold, quality, silver
 from gridwx.plans.incremental import DEMAND, GENERATION, WEATHER, full_build, midpoint_stamp, two_loads, upsert_readings
 from gridwx.plans.refresh import build_gold, daily_refresh
-from gridwx.session import run_folder
+from gridwx.session import apply_settings, run_folder
 from gridwx.sources import extract, landing
 from gridwx.sources import raw_documents as raw
 from gridwx.sources.export import export_csv, export_tables, read_csv, register_views
@@ -26,30 +27,47 @@ from gridwx.streaming.upserts import demand_table, stream_documents_to_demand, s
 NATIONAL_AREA = dashboard.NATIONAL_AREA
 
 
+def job(fn):
+    """Pin the session settings the results depend on (UTC time zone, ANSI) before a job."""
+
+    @functools.wraps(fn)
+    def run(spark: SparkSession, root: str, *args, **kwargs):
+        apply_settings(spark)
+        return fn(spark, root, *args, **kwargs)
+
+    return run
+
+
 # ---- shared inputs ---------------------------------------------------------------------
 
+@job
 def silver_demand(spark: SparkSession, root: str) -> DataFrame:
     return silver.demand_from_readings(Landed(spark, root).demand_readings)
 
 
+@job
 def silver_generation(spark: SparkSession, root: str) -> DataFrame:
     return silver.generation_from_readings(Landed(spark, root).generation_readings)
 
 
+@job
 def silver_weather(spark: SparkSession, root: str) -> DataFrame:
     return silver.weather_from_readings(Landed(spark, root).weather_readings)
 
 
+@job
 def fact(spark: SparkSession, root: str) -> DataFrame:
     t = Landed(spark, root)
     return gold.fact_demand_weather(silver_demand(spark, root), silver_weather(spark, root),
                                     silver_generation(spark, root), t.weather_sites, t.grid_areas)
 
 
+@job
 def calendar(spark: SparkSession, root: str) -> DataFrame:
     return gold.dim_date(silver_demand(spark, root))
 
 
+@job
 def valid_documents(spark: SparkSession, root: str) -> DataFrame:
     return raw.valid_documents(Landed(spark, root).raw_feed_documents)
 
@@ -61,16 +79,19 @@ def _written(df: DataFrame, path: str) -> DataFrame:
 
 # ---- silver from readings ----------------------------------------------------------------
 
+@job
 def latest_demand_readings(spark: SparkSession, root: str) -> DataFrame:
     """Silver daily demand: newest extraction per (area, local day)."""
     return silver_demand(spark, root)
 
 
+@job
 def latest_generation_readings(spark: SparkSession, root: str) -> DataFrame:
     """Silver daily generation per technology, total series removed."""
     return silver_generation(spark, root)
 
 
+@job
 def latest_weather_readings(spark: SparkSession, root: str) -> DataFrame:
     """Silver daily weather per site."""
     return silver_weather(spark, root)
@@ -78,28 +99,33 @@ def latest_weather_readings(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- gold --------------------------------------------------------------------------------
 
+@job
 def build_dim_date(spark: SparkSession, root: str) -> DataFrame:
     """Replace the calendar dimension and return it."""
     return _written(gold.dim_date(silver_demand(spark, root)), os.path.join(run_folder(spark, "gold"), "dim_date"))
 
 
+@job
 def build_dim_technology(spark: SparkSession, root: str) -> DataFrame:
     """Replace the technology dimension and return it."""
     return _written(gold.dim_technology(silver_generation(spark, root)),
                     os.path.join(run_folder(spark, "gold"), "dim_technology"))
 
 
+@job
 def build_fact_generation(spark: SparkSession, root: str) -> DataFrame:
     """Replace the daily generation fact and return it."""
     return _written(gold.fact_generation(silver_generation(spark, root)),
                     os.path.join(run_folder(spark, "gold"), "fact_generation"))
 
 
+@job
 def build_fact_demand_weather(spark: SparkSession, root: str) -> DataFrame:
     """Replace the flagship daily fact and return it."""
     return _written(fact(spark, root), os.path.join(run_folder(spark, "gold"), "fact_demand_weather"))
 
 
+@job
 def materialized_silver(spark: SparkSession, root: str, folder: str) -> dict[str, DataFrame]:
     """Write the three silver tables (month-partitioned) below ``folder`` and return them
     read back, so several gold tables and rules scan them instead of recomputing them."""
@@ -119,6 +145,7 @@ def _gold_tables(spark: SparkSession, root: str, folder: str, tables: dict[str,
                       t.weather_sites, t.grid_areas, folder)
 
 
+@job
 def quality_gate(spark: SparkSession, root: str) -> DataFrame:
     """The sixteen rules over silver and gold; the report is written, and the gate's
     verdict decides whether anything downstream may be written."""
@@ -133,6 +160,7 @@ def quality_gate(spark: SparkSession, root: str) -> DataFrame:
     return _written(report, os.path.join(folder, "report"))
 
 
+@job
 def export_gold_tables(spark: SparkSession, root: str) -> DataFrame:
     """Export every gold table to its own Parquet folder and report the rows written."""
     folder = run_folder(spark, "export")
@@ -140,6 +168,7 @@ def export_gold_tables(spark: SparkSession, root: str) -> DataFrame:
     return export_tables(spark, tables, os.path.join(folder, "export"))
 
 
+@job
 def register_gold_views(spark: SparkSession, root: str) -> DataFrame:
     """Export gold, expose each folder as a view, and list the views with their row
     counts through SQL over the views."""
@@ -151,6 +180,7 @@ def register_gold_views(spark: SparkSession, root: str) -> DataFrame:
     return spark.sql(parts)
 
 
+@job
 def daily_refresh_run(spark: SparkSession, root: str) -> DataFrame:
     """The daily job from an empty state; returns the gold daily fact."""
     t = Landed(spark, root)
@@ -161,22 +191,26 @@ def daily_refresh_run(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- dashboard ---------------------------------------------------------------------------
 
+@job
 def daily_detail(spark: SparkSession, root: str, area: str = NATIONAL_AREA, start=None, end=None) -> DataFrame:
     """Daily dashboard rows of one area and period (default: its whole history)."""
     return dashboard.daily_detail(fact(spark, root), calendar(spark, root), area, start, end)
 
 
+@job
 def period_kpis(spark: SparkSession, root: str, area: str = NATIONAL_AREA, start=None, end=None) -> DataFrame:
     """Headline figures of one area and period."""
     return dashboard.kpis(daily_detail(spark, root, area, start, end))
 
 
+@job
 def temperature_response_curve(spark: SparkSession, root: str, area: str = NATIONAL_AREA,
                                start=None, end=None) -> DataFrame:
     """Robust LOESS of demand on temperature per day type for one area and period."""
     return dashboard.temperature_response(daily_detail(spark, root, area, start, end))
 
 
+@job
 def weekly_generation_mix(spark: SparkSession, root: str, area: str = NATIONAL_AREA,
                           start=None, end=None) -> DataFrame:
     """Weekly generation of one area: top seven technologies plus 'Resto', ranked and stacked."""
@@ -185,6 +219,7 @@ def weekly_generation_mix(spark: SparkSession, root: str, area: str = NATIONAL_A
     return dashboard.weekly_mix(g.drop("area_code"))
 
 
+@job
 def monthly_renewable_share(spark: SparkSession, root: str, area: str = NATIONAL_AREA,
                             start=None, end=None) -> DataFrame:
     """Renewable percentage per month of one area and period."""
@@ -193,6 +228,7 @@ def monthly_renewable_share(spark: SparkSession, root: str, area: str = NATIONAL
     return dashboard.monthly_share(f).orderBy("month")
 
 
+@job
 def export_daily_csv(spark: SparkSession, root: str, area: str = NATIONAL_AREA, start=None, end=None) -> DataFrame:
     """Write the daily rows of one area and period as one UTF-8 CSV with a header; return
     the rows read back from the file."""
@@ -202,26 +238,31 @@ def export_daily_csv(spark: SparkSession, root: str, area: str = NATIONAL_AREA,
     return read_csv(spark, path, schema)
 
 
+@job
 def area_daily_detail(spark: SparkSession, root: str) -> DataFrame:
     """Daily dashboard rows of every area, trailing mean per area."""
     return dashboard.area_daily_detail(fact(spark, root), calendar(spark, root))
 
 
+@job
 def area_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Headline figures of every area over its whole history."""
     return dashboard.kpis(area_daily_detail(spark, root), ["area_code"])
 
 
+@job
 def area_weekly_mix(spark: SparkSession, root: str) -> DataFrame:
     """Weekly generation mix of every area, top seven per area plus 'Resto'."""
     return dashboard.weekly_mix(silver_generation(spark, root), ["area_code"])
 
 
+@job
 def area_temperature_response(spark: SparkSession, root: str) -> DataFrame:
     """Robust LOESS per area and day type over each area's whole history."""
     return dashboard.temperature_response(area_daily_detail(spark, root), ["area_code"])
 
 
+@job
 def binned_temperature_response(spark: SparkSession, root: str, width: float = 0.5) -> DataFrame:
     """Approximate demand-temperature curve per area and day type for unrounded
     temperatures: site means are left unrounded, binned to ``width`` degrees, and the
@@ -237,6 +278,7 @@ def binned_temperature_response(spark: SparkSession, root: str, width: float = 0
 
 # ---- raw documents -------------------------------------------------------------------------
 
+@job
 def land_raw_documents(spark: SparkSession, root: str) -> DataFrame:
     """Validate landed envelopes, quarantine bad files, publish the raw layer by source
     and month, and describe each published document."""
@@ -254,16 +296,19 @@ def _ingest(spark: SparkSession, root: str, spec) -> DataFrame:
     return full_build(spark, valid, spec, os.path.join(folder, "silver"))
 
 
+@job
 def ingest_demand_documents(spark: SparkSession, root: str) -> DataFrame:
     """Full build of silver demand from raw grid_demand documents."""
     return _ingest(spark, root, DEMAND)
 
 
+@job
 def ingest_generation_documents(spark: SparkSession, root: str) -> DataFrame:
     """Full build of silver generation from raw grid_generation documents."""
     return _ingest(spark, root, GENERATION)
 
 
+@job
 def ingest_weather_documents(spark: SparkSession, root: str) -> DataFrame:
     """Full build of silver weather from raw weather_daily documents."""
     return _ingest(spark, root, WEATHER)
@@ -278,28 +323,33 @@ def _two_loads(spark: SparkSession, root: str, spec, cutoff=None) -> DataFrame:
     return two_loads(spark, valid, spec, os.path.join(folder, "silver"), cutoff)
 
 
+@job
 def incremental_demand_refresh(spark: SparkSession, root: str, cutoff=None) -> DataFrame:
     """Two incremental loads of silver demand split at ``cutoff`` (default: the midpoint
     of the documents' stamps)."""
     return _two_loads(spark, root, DEMAND, cutoff)
 
 
+@job
 def incremental_generation_refresh(spark: SparkSession, root: str, cutoff=None) -> DataFrame:
     """Two incremental loads of silver generation split at ``cutoff``."""
     return _two_loads(spark, root, GENERATION, cutoff)
 
 
+@job
 def incremental_weather_refresh(spark: SparkSession, root: str, cutoff=None) -> DataFrame:
     """Two incremental loads of silver weather split at ``cutoff``."""
     return _two_loads(spark, root, WEATHER, cutoff)
 
 
+@job
 def documents_after_watermark(spark: SparkSession, root: str, watermark=None) -> DataFrame:
     """Valid documents strictly newer than ``watermark`` (all of them when it is NULL)."""
     return after_watermark(valid_documents(spark, root), "extracted_at", watermark).select(
         "doc_id", "source", "extracted_at")
 
 
+@job
 def stream_raw_documents(spark: SparkSession, root: str) -> DataFrame:
     """Stream the landed raw documents into silver demand; return the final table."""
     state = run_folder(spark, "stream-docs")
@@ -308,6 +358,7 @@ def stream_raw_documents(spark: SparkSession, root: str) -> DataFrame:
                         silver.DEMAND_COLUMNS)
 
 
+@job
 def stream_reading_upserts(spark: SparkSession, root: str) -> DataFrame:
     """Stream landed demand readings into silver demand; return the final table."""
     state = run_folder(spark, "stream-readings")
@@ -324,18 +375,21 @@ def _upsert(spark: SparkSession, root: str, readings: DataFrame, build, keys, cu
     return upsert_readings(spark, readings, build, keys, os.path.join(run_folder(spark, "upsert"), "silver"), cutoff)
 
 
+@job
 def upsert_demand_batch(spark: SparkSession, root: str, cutoff=None) -> DataFrame:
     """Merge newer demand readings (after ``cutoff``) into silver demand built before it."""
     return _upsert(spark, root, Landed(spark, root).demand_readings, silver.demand_from_readings,
                    silver.DEMAND_KEYS, cutoff)
 
 
+@job
 def upsert_generation_batch(spark: SparkSession, root: str, cutoff=None) -> DataFrame:
     """Merge newer generation readings into silver generation."""
     return _upsert(spark, root, Landed(spark, root).generation_readings, silver.generation_from_readings,
                    silver.GENERATION_KEYS, cutoff)
 
 
+@job
 def upsert_weather_batch(spark: SparkSession, root: str, cutoff=None) -> DataFrame:
     """Merge newer weather readings into silver weather."""
     return _upsert(spark, root, Landed(spark, root).weather_readings, silver.weather_from_readings,
@@ -344,77 +398,95 @@ def upsert_weather_batch(spark: SparkSession, root: str, cutoff=None) -> DataFra
 
 # ---- analytics and checks -------------------------------------------------------------------
 
+@job
 def site_degree_days(spark: SparkSession, root: str) -> DataFrame:
     return analytics.site_degree_days(silver_weather(spark, root))
 
 
+@job
 def area_daily_weather(spark: SparkSession, root: str) -> DataFrame:
     t = Landed(spark, root)
     return gold.area_daily_weather(silver_weather(spark, root), t.weather_sites, t.grid_areas).select(
         "area_code", "day", "temp_mean_c", "temp_max_c", "temp_min_c", "precipitation_mean_mm", "site_count")
 
 
+@job
 def area_daily_generation(spark: SparkSession, root: str) -> DataFrame:
     return gold.area_daily_generation(silver_generation(spark, root))
 
 
+@job
 def area_date_bounds(spark: SparkSession, root: str) -> DataFrame:
     return analytics.area_date_bounds(silver_demand(spark, root))
 
 
+@job
 def area_period_means(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
     return analytics.area_period_means(fact(spark, root), start, end)
 
 
+@job
 def area_renewable_share(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
     return analytics.area_renewable_share(fact(spark, root), start, end)
 
 
+@job
 def weekly_technology_totals(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
     return analytics.weekly_technology_totals(silver_generation(spark, root), start, end)
 
 
+@job
 def area_monthly_renewables(spark: SparkSession, root: str) -> DataFrame:
     return dashboard.monthly_share(fact(spark, root), ["area_code"])
 
 
+@job
 def area_rolling_demand(spark: SparkSession, root: str) -> DataFrame:
     return analytics.area_rolling_demand(silver_demand(spark, root))
 
 
+@job
 def area_peak_demand_day(spark: SparkSession, root: str) -> DataFrame:
     return analytics.area_peak_demand_day(silver_demand(spark, root))
 
 
+@job
 def missing_days_by_area(spark: SparkSession, root: str) -> DataFrame:
     return analytics.missing_days_by_area(silver_demand(spark, root))
 
 
+@job
 def top_technologies(spark: SparkSession, root: str) -> DataFrame:
     return analytics.top_technologies(silver_generation(spark, root))
 
 
+@job
 def technology_type_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return analytics.technology_type_conflicts(silver_generation(spark, root))
 
 
+@job
 def composite_key_violations(spark: SparkSession, root: str) -> DataFrame:
     return analytics.composite_key_violations(Landed(spark, root).generation_readings)
 
 
+@job
 def range_violations(spark: SparkSession, root: str) -> DataFrame:
     return analytics.range_violations(silver_demand(spark, root), silver_weather(spark, root))
 
 
+@job
 def unaccepted_type_values(spark: SparkSession, root: str) -> DataFrame:
     return analytics.unaccepted_type_values(silver_generation(spark, root))
 
 
+@job
 def orphan_keys(spark: SparkSession, root: str) -> DataFrame:
     t = Landed(spark, root)
     return analytics.orphan_keys(t.grid_areas, t.weather_sites, t.demand_readings, t.generation_readings)
 
 
+@job
 def repeated_deliveries(spark: SparkSession, root: str) -> DataFrame:
     t = Landed(spark, root)
     return analytics.repeated_deliveries([
@@ -424,19 +496,23 @@ def repeated_deliveries(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- extraction planning ----------------------------------------------------------------------
 
+@job
 def refresh_windows(spark: SparkSession, root: str) -> DataFrame:
     return extract.refresh_windows(Landed(spark, root).refresh_runs)
 
 
+@job
 def month_chunks(spark: SparkSession, root: str) -> DataFrame:
     return extract.month_chunks(extract.run_ranges(Landed(spark, root).refresh_runs))
 
 
+@job
 def request_plan(spark: SparkSession, root: str) -> DataFrame:
     t = Landed(spark, root)
     return extract.request_plan(t.refresh_runs, t.grid_areas, t.weather_sites)
 
 
+@job
 def bundle_weather_responses(spark: SparkSession, root: str) -> DataFrame:
     """Re-publish silver weather as raw weather documents: per area and month, the
     area's per-site responses bundled into one envelope."""
@@ -447,3 +523,23 @@ def bundle_weather_responses(spark: SparkSession, root: str) -> DataFrame:
     path = F.concat(F.lit("raw/weather_daily/"), F.col("area_code"), F.lit("/"), F.col("month"), F.lit(".json"))
     return extract.envelope(bundles.withColumn("source_file", path), "weather_daily", stamp).select(
         "area_code", "month", "source_file", "body")
+
+
+# ---- further analytics ------------------------------------------------------------------------
+
+@job
+def area_monthly_degree_days(spark: SparkSession, root: str) -> DataFrame:
+    """Heating and cooling degree-day totals per area and month."""
+    return analytics.area_monthly_degree_days(fact(spark, root))
+
+
+@job
+def weekday_demand_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Mean daily demand per area and ISO weekday."""
+    return analytics.weekday_demand_profile(fact(spark, root), calendar(spark, root))
+
+
+@job
+def demand_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Area days whose demand was delivered in several extractions, with first and last value."""
+    return analytics.demand_revisions(Landed(spark, root).demand_readings)
