@@ -67,18 +67,57 @@ class Rule:
     severity: str = "error"
 
 
+@dataclass(frozen=True)
+class RowRule:
+    """A row-level check: rows of ``table`` where ``violates`` is true fail. Row rules of
+    the same table are counted together in one scan."""
+
+    table_name: str
+    check_name: str
+    table: DataFrame
+    violates: object
+    severity: str = "error"
+
+
+def not_null_rule(table_name: str, check_name: str, df: DataFrame, col: str) -> RowRule:
+    return RowRule(table_name, check_name, df, F.col(col).isNull())
+
+
+def range_rule(table_name: str, check_name: str, df: DataFrame, col: str, lo: float | None = None,
+               hi: float | None = None, lo_inclusive: bool = True, hi_inclusive: bool = True) -> RowRule:
+    """Non-NULL values outside the range fail; NULL passes."""
+    c = F.col(col)
+    bad = F.lit(False)
+    if lo is not None:
+        bad = bad | ((c < F.lit(lo)) if lo_inclusive else (c <= F.lit(lo)))
+    if hi is not None:
+        bad = bad | ((c > F.lit(hi)) if hi_inclusive else (c >= F.lit(hi)))
+    return RowRule(table_name, check_name, df, c.isNotNull() & bad)
+
+
 REPORT_SCHEMA = "table_name string, check_name string, failures bigint, severity string, status string"
 
 
-def quality_report(spark: SparkSession, rules: Sequence[Rule]) -> DataFrame:
-    """One row per rule: failure count, severity, and status pass, warn or fail."""
-    parts = [
-        r.failures.agg(F.count(F.lit(1)).alias("failures")).select(
-            F.lit(r.table_name).alias("table_name"), F.lit(r.check_name).alias("check_name"),
-            F.col("failures").cast("bigint").alias("failures"), F.lit(r.severity).alias("severity"),
-        )
-        for r in rules
-    ]
+def quality_report(spark: SparkSession, rules: Sequence[Rule | RowRule]) -> DataFrame:
+    """One row per rule, in the given order: failure count, severity, and status pass,
+    warn or fail. Row rules over the same table share one aggregate (``count_if``)."""
+    order = {(r.table_name, r.check_name): i for i, r in enumerate(rules)}
+    parts = []
+    by_table: dict[int, list[RowRule]] = {}
+    for r in rules:
+        if isinstance(r, RowRule):
+            by_table.setdefault(id(r.table), []).append(r)
+        else:
+            parts.append(r.failures.agg(F.count(F.lit(1)).alias("failures")).select(
+                F.lit(r.table_name).alias("table_name"), F.lit(r.check_name).alias("check_name"),
+                F.col("failures").cast("bigint").alias("failures"), F.lit(r.severity).alias("severity")))
+    for group in by_table.values():
+        counts = group[0].table.agg(*[F.count_if(r.violates).alias(f"_r{i}") for i, r in enumerate(group)])
+        stacked = F.explode(F.array(*[
+            F.struct(F.lit(r.table_name).alias("table_name"), F.lit(r.check_name).alias("check_name"),
+                     F.col(f"_r{i}").cast("bigint").alias("failures"), F.lit(r.severity).alias("severity"))
+            for i, r in enumerate(group)]))
+        parts.append(counts.select(stacked.alias("_s")).select("_s.*"))
     if not parts:
         return spark.createDataFrame([], REPORT_SCHEMA)
     report = reduce(DataFrame.unionByName, parts)
@@ -87,7 +126,9 @@ def quality_report(spark: SparkSession, rules: Sequence[Rule]) -> DataFrame:
         .when(F.col("severity") == "warn", F.lit("warn"))
         .otherwise(F.lit("fail"))
     )
-    return report.withColumn("status", status)
+    position = F.element_at(F.create_map(*[x for (t, c), i in order.items() for x in (F.lit(f"{t}.{c}"), F.lit(i))]),
+                            F.concat_ws(".", "table_name", "check_name"))
+    return report.withColumn("status", status).withColumn("_pos", position).orderBy("_pos").drop("_pos")
 
 
 class QualityGateError(RuntimeError):

@@ -22,6 +22,7 @@ from gridwx.sources import extract, landing
 from gridwx.sources import raw_documents as raw
 from gridwx.sources.export import export_csv, export_tables, read_csv, register_views
 from gridwx.sources.tables import Landed
+from gridwx.sources.writes import run_concurrently
 from gridwx.streaming.upserts import demand_table, stream_documents_to_demand, stream_readings_to_demand
 
 NATIONAL_AREA = dashboard.NATIONAL_AREA
@@ -134,8 +135,9 @@ def materialized_silver(spark: SparkSession, root: str, folder: str) -> dict[str
         "silver_generation": (silver_generation(spark, root), silver.GENERATION_KEYS),
         "silver_weather": (silver_weather(spark, root), silver.WEATHER_KEYS),
     }
-    return {name: MonthTable(spark, os.path.join(folder, name), keys).write_full(df)
-            for name, (df, keys) in built.items()}
+    return run_concurrently({
+        name: (lambda name=name, df=df, keys=keys: MonthTable(spark, os.path.join(folder, name), keys).write_full(df))
+        for name, (df, keys) in built.items()})
 
 
 def _gold_tables(spark: SparkSession, root: str, folder: str, tables: dict[str, DataFrame] | None = None):

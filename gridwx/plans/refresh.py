@@ -23,6 +23,7 @@ from gridwx.plans import gold, quality
 from gridwx.plans.incremental import DEMAND, GENERATION, WEATHER, incremental_load
 from gridwx.sources import landing
 from gridwx.sources.export import export_tables
+from gridwx.sources.writes import run_concurrently
 
 GOLD_TABLES = ("dim_date", "dim_technology", "fact_generation", "fact_demand_weather")
 
@@ -36,12 +37,14 @@ def build_gold(spark: SparkSession, demand: DataFrame, generation: DataFrame, we
         "fact_generation": gold.fact_generation(generation),
         "fact_demand_weather": gold.fact_demand_weather(demand, weather, generation, sites, areas),
     }
-    out = {}
-    for name, df in built.items():
-        path = os.path.join(folder, name)
-        df.write.mode("overwrite").parquet(path)
-        out[name] = spark.read.parquet(path)
-    return out
+    def writer(name: str, df: DataFrame):
+        def write() -> DataFrame:
+            path = os.path.join(folder, name)
+            df.write.mode("overwrite").parquet(path)
+            return spark.read.parquet(path)
+        return write
+
+    return run_concurrently({name: writer(name, df) for name, df in built.items()})
 
 
 def daily_refresh(spark: SparkSession, docs: DataFrame, sites: DataFrame, areas: DataFrame,
@@ -54,9 +57,9 @@ def daily_refresh(spark: SparkSession, docs: DataFrame, sites: DataFrame, areas:
     valid = landing.read_landed(spark, state).select(
         "doc_id", "source_file", "area_code", "month", "source", "extracted_at", "payload")
     silver_folder = os.path.join(state, "silver")
-    demand = incremental_load(spark, valid, DEMAND, silver_folder)
-    generation = incremental_load(spark, valid, GENERATION, silver_folder)
-    weather = incremental_load(spark, valid, WEATHER, silver_folder)
+    loaded = run_concurrently({spec.name: (lambda spec=spec: incremental_load(spark, valid, spec, silver_folder))
+                               for spec in (DEMAND, GENERATION, WEATHER)})
+    demand, generation, weather = (loaded[s.name] for s in (DEMAND, GENERATION, WEATHER))
     tables = build_gold(spark, demand, generation, weather, sites, areas, os.path.join(state, "gold"))
     report = quality.report(
         spark, silver_demand=demand, silver_generation=generation, silver_weather=weather,

@@ -9,17 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridwx.sources import fs
+from gridwx.sources.writes import run_concurrently
 
 
 def export_tables(spark: SparkSession, tables: Mapping[str, DataFrame], out: str) -> DataFrame:
     """Write each table in full to ``<out>/<name>`` (replacing an earlier export) and
     return table_name, row_count, counted on the written files."""
-    rows = []
-    for name, df in tables.items():
-        path = os.path.join(out, name)
-        df.write.mode("overwrite").parquet(path)
-        rows.append((name, spark.read.parquet(path).count()))
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+    def writer(name: str, df: DataFrame):
+        def write() -> int:
+            path = os.path.join(out, name)
+            df.write.mode("overwrite").parquet(path)
+            return spark.read.parquet(path).count()
+        return write
+
+    counts = run_concurrently({name: writer(name, df) for name, df in tables.items()})
+    return spark.createDataFrame([(name, counts[name]) for name in tables], "table_name string, row_count bigint")
 
 
 def register_views(spark: SparkSession, folder: str) -> list[str]:
