@@ -28,23 +28,28 @@ def top_n_with_other(
     df: DataFrame, by: Sequence[str], period: str, cat: str, value: str,
     n: int = 7, other: str = "Resto", label: str = "label", rank: str = "rank",
 ) -> DataFrame:
-    """Keep the ``n`` largest categories per group by their total over all periods; the
-    rest become ``other``. Returns one row per (group, period, label) with the summed
-    ``value`` and a 0-based ``rank`` (``other`` takes ``n``).
-
-    Rows are first reduced to one per (group, period, category) with a partial
-    aggregate; ranking and relabelling then work on those sums only, whose count is
-    bounded by periods x categories per group. Both uses of the reduced frame share one
-    shuffle (exchange reuse).
+    """Keep the ``n`` largest categories per group by their total over all periods (NULL
+    as 0, ties to the category first in code-point order); the rest become ``other``.
+    Returns one row per (group, period, label) with the summed ``value`` and a 0-based
+    ``rank`` (``other`` takes ``n``).
+
+    Rows are first reduced to one per (group, period, category) by an aggregate with a
+    map-side combine, so a hot group ships sums, not rows. Those sums (bounded by periods
+    x categories per group) are hash-partitioned once by group; the category totals, the
+    ranking, the relabelling and the final sums then run inside each partition, and the
+    output stays partitioned by group for windows that follow.
     """
-    per_period = df.groupBy(*by, period, cat).agg(
-        F.sum(value).alias("_v"), F.sum(F.coalesce(F.col(value), F.lit(0.0))).alias("_v0"))
-    totals = per_period.groupBy(*by, cat).agg(F.sum("_v0").alias("_total"))
-    top = top_n(totals, by, cat, "_total", n, "_pos").select(*by, cat, (F.col("_pos") - 1).alias("_rank"))
-    labelled = per_period.join(top, [*by, cat], "left").select(
+    per_period = df.groupBy(*by, period, cat).agg(F.sum(value).alias("_v"))
+    per_period = per_period.repartition(*by) if by else per_period.coalesce(1)
+    totals = Window.partitionBy(*by, cat)
+    order = Window.partitionBy(*by).orderBy(F.col("_total").desc(), F.col(cat).asc())
+    ranked = (per_period
+              .withColumn("_total", F.sum(F.coalesce(F.col("_v"), F.lit(0.0))).over(totals))
+              .withColumn("_pos", F.dense_rank().over(order) - 1))
+    labelled = ranked.select(
         *by, period, "_v",
-        F.when(F.col("_rank").isNotNull(), F.col(cat)).otherwise(F.lit(other)).alias(label),
-        F.coalesce(F.col("_rank"), F.lit(n)).cast("int").alias(rank),
+        F.when(F.col("_pos") < n, F.col(cat)).otherwise(F.lit(other)).alias(label),
+        F.least(F.col("_pos"), F.lit(n)).cast("int").alias(rank),
     )
     return labelled.groupBy(*by, period, label, rank).agg(F.sum("_v").alias(value))
 
