@@ -20,7 +20,7 @@ from gridwx.plans.refresh import build_gold, daily_refresh
 from gridwx.session import apply_settings, run_folder
 from gridwx.sources import extract, landing
 from gridwx.sources import raw_documents as raw
-from gridwx.sources.export import export_csv, export_tables, read_csv, register_views
+from gridwx.sources.export import export_csv, export_tables, read_csv, register_views, view_row_counts
 from gridwx.sources.tables import Landed
 from gridwx.sources.writes import run_concurrently
 from gridwx.streaming.upserts import demand_table, stream_documents_to_demand, stream_readings_to_demand
@@ -173,13 +173,12 @@ def export_gold_tables(spark: SparkSession, root: str) -> DataFrame:
 @job
 def register_gold_views(spark: SparkSession, root: str) -> DataFrame:
     """Export gold, expose each folder as a view, and list the views with their row
-    counts through SQL over the views."""
+    counts through parameterised SQL over the views."""
     folder = run_folder(spark, "views")
     tables = _gold_tables(spark, root, os.path.join(folder, "gold"))
     export_tables(spark, tables, os.path.join(folder, "export"))
     names = register_views(spark, os.path.join(folder, "export"))
-    parts = " UNION ALL ".join(f"SELECT '{n}' AS view_name, count(*) AS row_count FROM {n}" for n in names)
-    return spark.sql(parts)
+    return view_row_counts(spark, names)
 
 
 @job

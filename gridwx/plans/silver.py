@@ -52,7 +52,7 @@ def generation_from_readings(readings: DataFrame) -> DataFrame:
 def weather_from_readings(readings: DataFrame) -> DataFrame:
     """Latest weather per (site_code, day); implausible values are kept."""
     rows = readings.select(
-        "site_code", F.try_to_date("obs_date", "yyyy-MM-dd").alias("day"), "temp_max_c", "temp_min_c",
+        "site_code", F.col("obs_date").try_cast("date").alias("day"), "temp_max_c", "temp_min_c",
         "temp_mean_c", "precipitation_mm", "extracted_at", "reading_id")
     return latest_by_key(rows, WEATHER_KEYS, ["extracted_at", "reading_id"])
 

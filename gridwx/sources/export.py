@@ -39,6 +39,22 @@ def register_views(spark: SparkSession, folder: str) -> list[str]:
     return names
 
 
+def run_sql(spark: SparkSession, text: str, **params) -> DataFrame:
+    """Run analyst SQL over the registered views with named parameters (``:name``);
+    values are bound, never pasted into the text."""
+    return spark.sql(text, args=params)
+
+
+def view_row_counts(spark: SparkSession, names) -> DataFrame:
+    """view_name, row_count for each registered view, through parameterised SQL."""
+    parts = [run_sql(spark, "SELECT :name AS view_name, count(*) AS row_count FROM IDENTIFIER(:name)", name=n)
+             for n in names]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def export_csv(df: DataFrame, path: str) -> str:
     """Write ``df`` as one UTF-8 CSV file with a header line below ``path``; returns the
     file's path. Rows keep their order (sorted by the caller); a daily result is small

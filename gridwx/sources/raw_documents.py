@@ -149,7 +149,7 @@ def weather_rows(valid: DataFrame) -> DataFrame:
     )
     return z.select(
         "site_code",
-        F.try_to_date(F.col("z.time"), "yyyy-MM-dd").alias("day"),
+        F.col("z.time").try_cast("date").alias("day"),
         lenient_double(F.col("z.temperature_2m_max")).alias("temp_max_c"),
         lenient_double(F.col("z.temperature_2m_min")).alias("temp_min_c"),
         lenient_double(F.col("z.temperature_2m_mean")).alias("temp_mean_c"),

@@ -80,3 +80,13 @@ def test_quarantine_names_the_reason(spark, odd_dir):
     valid = jobs.land_raw_documents(spark, odd_dir)
     total = Landed(spark, odd_dir).raw_feed_documents.count()
     assert valid.count() + len(spark.read.parquet(paths["quarantine"]).collect()) == total
+
+
+def test_views_answer_parameterised_sql(spark, small_dir):
+    from gridwx.sources.export import run_sql
+
+    listing = {r.view_name: r.row_count for r in jobs.register_gold_views(spark, small_dir).collect()}
+    assert set(listing) == {"dim_date", "dim_technology", "fact_generation", "fact_demand_weather"}
+    n = run_sql(spark, "SELECT count(*) AS n FROM fact_demand_weather WHERE area_code = :area",
+                area="GA-NAT-0000").first().n
+    assert 0 < n <= listing["fact_demand_weather"]
