@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridwx.functions.dates import local_day
@@ -186,3 +186,39 @@ def demand_revisions(demand_readings: DataFrame) -> DataFrame:
         "area_code", "day", "versions", "first_value", "last_value",
         (F.col("last_value") - F.col("first_value")).alias("change"), "last_extracted_at",
         F.datediff(F.to_date("last_extracted_at"), F.col("day")).cast("bigint").alias("days_late"))
+
+
+def degree_day_sensitivity(fact: DataFrame) -> DataFrame:
+    """How demand responds to heating and cooling degree days, per area: least-squares
+    slope (MWh per degree day), intercept, R^2 and day count of demand on heating degree
+    days over days with heating, and likewise for cooling. Built-in regression
+    aggregates, so each area is one partial-aggregate group."""
+    heat = F.col("heating_degree_days") > 0
+    cool = F.col("cooling_degree_days") > 0
+    y = F.col("demand_mwh")
+
+    def on(cond, x):
+        return F.when(cond, y), F.when(cond, F.col(x))
+
+    hy, hx = on(heat, "heating_degree_days")
+    cy, cx = on(cool, "cooling_degree_days")
+    return fact.groupBy("area_code").agg(
+        F.regr_slope(hy, hx).alias("heating_slope"), F.regr_intercept(hy, hx).alias("heating_intercept"),
+        F.regr_r2(hy, hx).alias("heating_r2"), F.regr_count(hy, hx).alias("heating_days"),
+        F.regr_slope(cy, cx).alias("cooling_slope"), F.regr_intercept(cy, cx).alias("cooling_intercept"),
+        F.regr_r2(cy, cx).alias("cooling_r2"), F.regr_count(cy, cx).alias("cooling_days"))
+
+
+def technology_share_by_year(silver_generation: DataFrame) -> DataFrame:
+    """Each technology's share of an area's generation per calendar year (NULL as 0), and
+    the change in percentage points from the area's previous year with that technology.
+
+    Rows are reduced to (area, year, technology) sums first; the year totals and the
+    previous-year lookup are windows over those sums, partitioned by area."""
+    sums = silver_generation.groupBy("area_code", F.year("day").cast("bigint").alias("year"), "technology").agg(
+        F.sum(F.coalesce(F.col("generation_mwh"), F.lit(0.0))).alias("mwh"))
+    year_total = F.sum("mwh").over(Window.partitionBy("area_code", "year"))
+    shared = sums.withColumn("share_pct", F.when(year_total != 0, F.lit(100.0) * F.col("mwh") / year_total))
+    prev = F.lag("share_pct").over(Window.partitionBy("area_code", "technology").orderBy("year"))
+    return shared.select("area_code", "year", "technology", (F.col("mwh") / F.lit(1000.0)).alias("gwh"), "share_pct",
+                         (F.col("share_pct") - prev).alias("share_change_pts"))

@@ -150,7 +150,7 @@ def _gold_tables(spark: SparkSession, root: str, folder: str, tables: dict[str,
 @job
 def quality_gate(spark: SparkSession, root: str) -> DataFrame:
     """The sixteen rules over silver and gold; the report is written, and the gate's
-    verdict decides whether anything downstream may be written."""
+    outcome decides whether anything downstream may be written."""
     folder = run_folder(spark, "quality")
     s = materialized_silver(spark, root, os.path.join(folder, "silver"))
     tables = _gold_tables(spark, root, os.path.join(folder, "gold"), s)
@@ -544,3 +544,15 @@ def weekday_demand_profile(spark: SparkSession, root: str) -> DataFrame:
 def demand_revisions(spark: SparkSession, root: str) -> DataFrame:
     """Area days whose demand was delivered in several extractions, with first and last value."""
     return analytics.demand_revisions(Landed(spark, root).demand_readings)
+
+
+@job
+def degree_day_sensitivity(spark: SparkSession, root: str) -> DataFrame:
+    """Demand's least-squares response to heating and cooling degree days per area."""
+    return analytics.degree_day_sensitivity(fact(spark, root))
+
+
+@job
+def technology_share_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly share of each technology in an area's generation and its change."""
+    return analytics.technology_share_by_year(silver_generation(spark, root))
