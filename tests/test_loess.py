@@ -75,3 +75,33 @@ def test_spark_groups(spark):
     out = {(r.g, r.x): r.y for r in loess(df, ["g"], "x", "y").collect()}
     assert out[("B", 5.0)] == pytest.approx(8.0)
     assert all(out[("A", float(v))] == pytest.approx(2.0 * v + 1.0) for v in range(17))
+
+
+def test_area_curves_match_the_loop_on_landed_rows(spark, small_dir):
+    from gridwx.plans import jobs
+
+    detail = jobs.area_daily_detail(spark, small_dir).where("temp_mean_c IS NOT NULL AND demand_gwh IS NOT NULL")
+    points: dict = {}
+    for r in detail.select("area_code", "day_type", "temp_mean_c", "demand_gwh").collect():
+        points.setdefault((r.area_code, r.day_type), []).append((r.temp_mean_c, r.demand_gwh))
+    got = jobs.area_temperature_response(spark, small_dir).collect()
+    assert {(r.area_code, r.day_type) for r in got} == set(points)
+    for (area, kind), pts in points.items():
+        expected = brute_force([p[0] for p in pts], [p[1] for p in pts])
+        fitted = {r.temp_mean_c: r.demand_gwh for r in got if (r.area_code, r.day_type) == (area, kind)}
+        assert set(fitted) == set(expected)
+        assert all(fitted[x] == pytest.approx(expected[x], rel=1e-9, abs=1e-9) for x in expected)
+
+
+def test_binned_fit_equals_the_loop_on_snapped_points(spark):
+    from gridwx.operators.loess import binned_loess
+
+    rng = np.random.default_rng(5)
+    x = rng.uniform(-3, 33, 300)
+    y = 500 + 3 * (x - 17) ** 2 + rng.normal(0, 20, 300)
+    df = spark.createDataFrame([("A", float(a), float(b)) for a, b in zip(x, y)], "g string, x double, y double")
+    got = {r.x: r.y for r in binned_loess(df, ["g"], "x", "y", width=0.5, robust_iters=0).collect()}
+    snapped = (np.floor(x / 0.5) + 0.5) * 0.5
+    expected = brute_force(list(snapped), list(y), iters=0)
+    assert set(got) == set(expected)
+    assert all(got[k] == pytest.approx(expected[k], rel=1e-9) for k in expected)

@@ -151,3 +151,16 @@ def test_fan_out_join_salted_path_equals_broadcast(spark):
     salted = {tuple(r) for r in fan_out_join(left, right, "_kind", salts=7, max_rows=5).collect()}
     assert small == salted and len(small) == sum(
         1 for i in range(40) for j in range(30) if (i % 3 != 0) == (j % 2 == 1))
+
+
+def test_hot_key_collapses_before_the_shuffle(spark):
+    # Made-up readings: one key carries a third of all rows (many re-extractions).
+    base = dt.datetime(2025, 1, 1)
+    hot = [("HOT", 1, float(i), base + dt.timedelta(minutes=i), i) for i in range(3000)]
+    cold = [(f"K{i}", 1, float(i), base, 10_000 + i) for i in range(6000)]
+    df = spark.createDataFrame(hot + cold, "k string, day int, v double, ts timestamp, id bigint").repartition(16)
+    out = latest_by_key(df, ["k", "day"], ["ts", "id"])
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "partial_max_by" in plan
+    got = {r.k: (r.v, r.id) for r in out.collect()}
+    assert len(got) == 6001 and got["HOT"] == (2999.0, 2999)
