@@ -2,7 +2,8 @@
 
 State lives below one folder:
 
-- ``raw/`` and ``quarantine/``: the landed raw layer and the rejected documents,
+- ``raw/`` and ``quarantine/``: the landed raw layer and the rejected documents; each
+  run appends only documents not landed before,
 - ``silver/<table>``: month-partitioned silver tables, maintained incrementally,
 - ``gold/<table>``: the star schema, replaced on every run,
 - ``quality/``: the report of the sixteen rules,
@@ -53,7 +54,7 @@ def daily_refresh(spark: SparkSession, docs: DataFrame, sites: DataFrame, areas:
 
     Returns the gold daily fact, the quality report, and whether gold was exported.
     """
-    landing.land(docs, state)
+    landing.land(docs, state, append_new=True)
     valid = landing.read_landed(spark, state).select(
         "doc_id", "source_file", "area_code", "month", "source", "extracted_at", "payload")
     silver_folder = os.path.join(state, "silver")

@@ -7,11 +7,13 @@ import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridwx.sources import fs
 from gridwx.sources import raw_documents as raw
 
 
 LANDED_SCHEMA = ("doc_id bigint, source_file string, area_code string, extracted_at timestamp, payload string, "
                  "source string, month string")
+QUARANTINE_SCHEMA = "doc_id bigint, source_file string, reason string"
 
 
 def raw_layer(docs: DataFrame) -> DataFrame:
@@ -24,16 +26,28 @@ def raw_layer(docs: DataFrame) -> DataFrame:
                         raw.values_count(valid).alias("values_count"))
 
 
-def land(docs: DataFrame, folder: str) -> dict[str, str]:
+def land(docs: DataFrame, folder: str, append_new: bool = False) -> dict[str, str]:
     """Write the quarantine (doc_id, source_file, reason) and the valid documents,
-    partitioned by source and month, below ``folder``; returns both paths."""
-    parsed = raw.parse_envelopes(docs)
+    partitioned by source and month, below ``folder``; returns both paths.
+
+    By default both are replaced. With ``append_new`` only documents whose id is not yet
+    landed (valid or quarantined) are appended, so a daily run lands just the new files
+    and a rerun over the same documents lands nothing.
+    """
+    spark = docs.sparkSession
     quarantine = os.path.join(folder, "quarantine")
     published = os.path.join(folder, "raw")
+    mode = "overwrite"
+    if append_new and fs.exists(spark, os.path.join(published, "_SUCCESS")):
+        seen = (spark.read.schema(LANDED_SCHEMA).parquet(published).select("doc_id")
+                .unionByName(spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine).select("doc_id")))
+        docs = docs.join(seen, "doc_id", "left_anti")
+        mode = "append"
+    parsed = raw.parse_envelopes(docs)
     (parsed.where(F.col("reason").isNotNull()).select("doc_id", "source_file", "reason")
-     .write.mode("overwrite").parquet(quarantine))
+     .write.mode(mode).parquet(quarantine))
     (parsed.where(F.col("reason").isNull()).drop("reason")
-     .write.mode("overwrite").partitionBy("source", "month").parquet(published))
+     .write.mode(mode).partitionBy("source", "month").parquet(published))
     return {"quarantine": quarantine, "raw": published}
 
 

@@ -115,3 +115,20 @@ def test_csv_round_trip(spark, small_dir):
     assert back.columns == rows.columns
     assert_same_rows(back.toPandas(), rows.toPandas())
     assert "Sábado" in {r.day_name for r in back.select("day_name").distinct().collect()}
+
+
+def test_daily_job_lands_only_new_documents(spark, small_dir):
+    t = Landed(spark, small_dir)
+    docs = t.raw_feed_documents
+    ids = sorted(r.doc_id for r in docs.select("doc_id").collect())
+    first, rest = docs.where(F.col("doc_id") <= ids[len(ids) // 2]), docs
+    state = run_folder(spark, "daily-append")
+    daily_refresh(spark, first, t.weather_sites, t.grid_areas, state)
+    fact, _, _ = daily_refresh(spark, rest, t.weather_sites, t.grid_areas, state)
+    before = fact.toPandas()
+    landed = spark.read.parquet(os.path.join(state, "raw")).count()
+    quarantined = spark.read.parquet(os.path.join(state, "quarantine")).count()
+    assert landed + quarantined == docs.count()
+    again, _, _ = daily_refresh(spark, rest, t.weather_sites, t.grid_areas, state)
+    assert spark.read.parquet(os.path.join(state, "raw")).count() == landed
+    assert_same_rows(again.toPandas(), before)
