@@ -43,21 +43,25 @@ def job(fn):
 
 @job
 def silver_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Silver demand from the landed readings."""
     return silver.demand_from_readings(Landed(spark, root).demand_readings)
 
 
 @job
 def silver_generation(spark: SparkSession, root: str) -> DataFrame:
+    """Silver generation from the landed readings."""
     return silver.generation_from_readings(Landed(spark, root).generation_readings)
 
 
 @job
 def silver_weather(spark: SparkSession, root: str) -> DataFrame:
+    """Silver weather from the landed readings."""
     return silver.weather_from_readings(Landed(spark, root).weather_readings)
 
 
 @job
 def fact(spark: SparkSession, root: str) -> DataFrame:
+    """The daily demand, weather, degree-day and renewable-share fact per area."""
     t = Landed(spark, root)
     return gold.fact_demand_weather(silver_demand(spark, root), silver_weather(spark, root),
                                     silver_generation(spark, root), t.weather_sites, t.grid_areas)
@@ -65,11 +69,13 @@ def fact(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def calendar(spark: SparkSession, root: str) -> DataFrame:
+    """The calendar dimension over the silver demand span."""
     return gold.dim_date(silver_demand(spark, root))
 
 
 @job
 def valid_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Landed raw documents that pass envelope validation."""
     return raw.valid_documents(Landed(spark, root).raw_feed_documents)
 
 
@@ -401,11 +407,13 @@ def upsert_weather_batch(spark: SparkSession, root: str, cutoff=None) -> DataFra
 
 @job
 def site_degree_days(spark: SparkSession, root: str) -> DataFrame:
+    """Heating and cooling degree days per weather site and day, base 18 degrees."""
     return analytics.site_degree_days(silver_weather(spark, root))
 
 
 @job
 def area_daily_weather(spark: SparkSession, root: str) -> DataFrame:
+    """Weather per area and day, rolled up from the area's sites."""
     t = Landed(spark, root)
     return gold.area_daily_weather(silver_weather(spark, root), t.weather_sites, t.grid_areas).select(
         "area_code", "day", "temp_mean_c", "temp_max_c", "temp_min_c", "precipitation_mean_mm", "site_count")
@@ -413,82 +421,98 @@ def area_daily_weather(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def area_daily_generation(spark: SparkSession, root: str) -> DataFrame:
+    """Renewable and total generation per area and day."""
     return gold.area_daily_generation(silver_generation(spark, root))
 
 
 @job
 def area_date_bounds(spark: SparkSession, root: str) -> DataFrame:
+    """First and last demand day, and the number of days, per area."""
     return analytics.area_date_bounds(silver_demand(spark, root))
 
 
 @job
 def area_period_means(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Mean daily demand and mean temperature per area over a period."""
     return analytics.area_period_means(fact(spark, root), start, end)
 
 
 @job
 def area_renewable_share(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Renewable share per area over a period, as a ratio of sums."""
     return analytics.area_renewable_share(fact(spark, root), start, end)
 
 
 @job
 def weekly_technology_totals(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """GWh per area, Monday-based week and technology."""
     return analytics.weekly_technology_totals(silver_generation(spark, root), start, end)
 
 
 @job
 def area_monthly_renewables(spark: SparkSession, root: str) -> DataFrame:
+    """Renewable percentage per area and calendar month."""
     return dashboard.monthly_share(fact(spark, root), ["area_code"])
 
 
 @job
 def area_rolling_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Trailing seven-row mean of daily demand per area."""
     return analytics.area_rolling_demand(silver_demand(spark, root))
 
 
 @job
 def area_peak_demand_day(spark: SparkSession, root: str) -> DataFrame:
+    """Day of the highest demand per area, earliest on ties."""
     return analytics.area_peak_demand_day(silver_demand(spark, root))
 
 
 @job
 def missing_days_by_area(spark: SparkSession, root: str) -> DataFrame:
+    """Days without a demand value between each area's first and last day."""
     return analytics.missing_days_by_area(silver_demand(spark, root))
 
 
 @job
 def top_technologies(spark: SparkSession, root: str) -> DataFrame:
+    """The seven largest technologies per area by total generation."""
     return analytics.top_technologies(silver_generation(spark, root))
 
 
 @job
 def technology_type_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Technologies listed under more than one renewable type."""
     return analytics.technology_type_conflicts(silver_generation(spark, root))
 
 
 @job
 def composite_key_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Generation keys delivered more than once under one extraction stamp."""
     return analytics.composite_key_violations(Landed(spark, root).generation_readings)
 
 
 @job
 def range_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Demand not above zero and daily mean temperatures outside -20 to 50."""
     return analytics.range_violations(silver_demand(spark, root), silver_weather(spark, root))
 
 
 @job
 def unaccepted_type_values(spark: SparkSession, root: str) -> DataFrame:
+    """Renewable types other than the two accepted ones, with row counts."""
     return analytics.unaccepted_type_values(silver_generation(spark, root))
 
 
 @job
 def orphan_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Site areas, parent areas and reading area codes with no matching area."""
     t = Landed(spark, root)
     return analytics.orphan_keys(t.grid_areas, t.weather_sites, t.demand_readings, t.generation_readings)
 
 
 @job
 def repeated_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Reading ids delivered more than once, per landed table."""
     t = Landed(spark, root)
     return analytics.repeated_deliveries([
         ("demand_readings", t.demand_readings), ("generation_readings", t.generation_readings),
@@ -499,16 +523,19 @@ def repeated_deliveries(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def refresh_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Target day and refresh window of every scheduled run."""
     return extract.refresh_windows(Landed(spark, root).refresh_runs)
 
 
 @job
 def month_chunks(spark: SparkSession, root: str) -> DataFrame:
+    """Each run's requested range split into calendar-month pieces."""
     return extract.month_chunks(extract.run_ranges(Landed(spark, root).refresh_runs))
 
 
 @job
 def request_plan(spark: SparkSession, root: str) -> DataFrame:
+    """One extraction request per run, month chunk, selected source and target."""
     t = Landed(spark, root)
     return extract.request_plan(t.refresh_runs, t.grid_areas, t.weather_sites)
 
