@@ -270,3 +270,18 @@ def land_responses(responses: DataFrame, runs: DataFrame) -> DataFrame:
                            ["extracted_at", "run_id"])
     return newest.select(F.xxhash64("source_file", "run_id").alias("doc_id"), "source_file", "run_id",
                          "extracted_at", "body")
+
+
+def fetch_and_land(spec: DataFrame, transport: Transport, runs: DataFrame, folder: str,
+                   partitions: int = 8) -> DataFrame:
+    """Fetch every planned request once, write the responses below ``folder``, and land
+    envelopes from that written copy.
+
+    Writing first means each request is sent once per successful task: the landing step
+    reads the stored responses in several branches, and a lost executor recomputes from
+    storage instead of calling the services again.
+    """
+    path = f"{folder}/responses"
+    fetch(spec, transport, partitions).write.mode("overwrite").parquet(path)
+    stored = spec.sparkSession.read.parquet(path)
+    return land_responses(stored, runs)

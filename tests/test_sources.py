@@ -54,8 +54,7 @@ def test_fetch_retries_then_lands(spark):
         values = [{"value": 1.5, "datetime": f"{params['start_date']}T00:00:00+01:00"}]
         return 200, json.dumps({"included": [{"attributes": {"values": values}}]})
 
-    fetched = extract.fetch(spec, transport, partitions=2)
-    docs = extract.land_responses(fetched, runs)
+    docs = extract.fetch_and_land(spec, transport, runs, run_folder(spark, "fetch"), partitions=2)
     rows = silver.demand_from_documents(raw.valid_documents(docs.select("doc_id", "source_file", "body"))).collect()
     assert [(r.area_code, r.day, r.demand_mwh) for r in rows] == [("GA-NAT-0000", dt.date(2025, 3, 1), 1.5)]
 
