@@ -6,5 +6,3 @@ and the dashboard analytics (degree days, renewable share, peaks, rolling means,
 top-N mixes, smoothed temperature response) are DataFrame operators that work on one
 national series or on many areas at once.
 """
-
-__all__ = ["session"]

@@ -16,7 +16,8 @@ from gridwx.plans import jobs
 
 def _queries() -> dict:
     return {name: fn for name, fn in vars(jobs).items()
-            if inspect.isfunction(fn) and not name.startswith("_") and hasattr(fn, "__wrapped__")}
+            if inspect.isfunction(fn) and not name.startswith("_") and hasattr(fn, "__wrapped__")
+            and inspect.signature(fn.__wrapped__).return_annotation in ("DataFrame", "pyspark.sql.DataFrame")}
 
 
 def main(argv: list[str] | None = None) -> int:
