@@ -40,3 +40,15 @@ def test_fact_joins_reuse_the_key_partitioning(spark, small_dir):
     # One shuffle per silver input (demand, weather, generation), one per rollup to
     # (area_code, day) for weather and generation; the two joins add none.
     assert len(exchanges) == 5, text
+
+
+def test_weekly_mix_scans_once_and_shuffles_three_times(spark, small_dir):
+    df = jobs.area_weekly_mix(spark, small_dir)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        text = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert text.count("FileScan parquet") == 1, text
+    # Dedup by key, weekly sums by (area, week, technology), one repartition by area.
+    assert text.count("Exchange hashpartitioning") == 3, text
