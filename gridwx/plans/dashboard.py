@@ -25,11 +25,20 @@ DETAIL_COLUMNS = ["day", "demand_gwh", "temp_mean_c", "renewable_mwh", "total_mw
 
 
 def filter_period(df: DataFrame, date: str, start: dt.date | str | None, end: dt.date | str | None) -> DataFrame:
-    """Rows with ``date`` between start and end, both inclusive; an open end keeps all."""
+    """Rows with ``date`` between start and end, both inclusive; an open end keeps all.
+
+    On a month-partitioned table (a ``month`` column ``yyyy-MM``) the same bounds are also
+    put on the month, so whole partitions outside the period are never listed or read.
+    """
+    months = "month" in df.columns
     if start is not None:
         df = df.where(F.col(date) >= F.lit(start).cast("date"))
+        if months:
+            df = df.where(F.col("month") >= F.lit(str(start)[:7]))
     if end is not None:
         df = df.where(F.col(date) <= F.lit(end).cast("date"))
+        if months:
+            df = df.where(F.col("month") <= F.lit(str(end)[:7]))
     return df
 
 

@@ -52,3 +52,20 @@ def test_weekly_mix_scans_once_and_shuffles_three_times(spark, small_dir):
     assert text.count("FileScan parquet") == 1, text
     # Dedup by key, weekly sums by (area, week, technology), one repartition by area.
     assert text.count("Exchange hashpartitioning") == 3, text
+
+
+def test_period_filter_prunes_month_partitions(spark, small_dir):
+    import os
+
+    from gridwx.operators.upsert import MonthTable
+    from gridwx.plans.dashboard import filter_period
+    from gridwx.session import run_folder
+
+    table = MonthTable(spark, os.path.join(run_folder(spark, "prune"), "silver_demand"), ["area_code", "day"])
+    table.write_full(jobs.latest_demand_readings(spark, small_dir))
+    stored = spark.read.parquet(table.path)
+    picked = filter_period(stored, "day", "2025-02-10", "2025-03-05")
+    text = plan_text(picked)
+    assert "PartitionFilters: [isnotnull(month" in text and "2025-02" in text and "2025-03" in text
+    days = {r.day.isoformat()[:7] for r in picked.select("day").distinct().collect()}
+    assert days <= {"2025-02", "2025-03"}
