@@ -30,6 +30,7 @@ PARTITION = "month"
 STAGING = "_staging"
 COMMITTED = "_COMMITTED"
 TABLE_MARK = "_TABLE"
+WATERMARK = "_WATERMARK"
 
 
 class SchemaDriftError(ValueError):
@@ -94,16 +95,40 @@ class MonthTable:
         return self.spark.read.parquet(self.path).drop(PARTITION)
 
     def watermark(self, col: str = "extracted_at"):
-        """The newest extraction stamp in the table; NULL when absent or empty."""
+        """The newest extraction stamp in the table; NULL when absent or empty.
+
+        Read from the table's watermark mark, which every committed write keeps current
+        (a merge only ever adds newer stamps, so the mark is the old value or the batch's
+        maximum); a table without the mark is scanned once.
+        """
         if not self.exists():
             return None
+        if col == "extracted_at":
+            text = fs.read_marker(self.spark, f"{self.path}/{WATERMARK}")
+            if text is not None:
+                return None if text == "" else self._stamp(text)
         return self.spark.read.parquet(self.path).agg(F.max(col)).first()[0]
 
+    def _stamp(self, text: str):
+        return self.spark.createDataFrame([(text,)], "t string").select(
+            F.col("t").cast("timestamp").alias("t")).first()[0]
+
+    def _record_watermark(self, newest) -> None:
+        """Store the table's newest stamp as ISO text in UTC (empty for an empty table)."""
+        if newest is None:
+            text = ""
+        else:
+            text = self.spark.createDataFrame([(newest,)], "t timestamp").select(
+                F.date_format("t", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("t")).first()[0]
+        fs.write_marker(self.spark, f"{self.path}/{WATERMARK}", text)
+
     def write_full(self, df: DataFrame) -> DataFrame:
         """Replace the whole table."""
         (with_month(df).write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy(PARTITION).parquet(self.path))
         fs.write_marker(self.spark, f"{self.path}/{TABLE_MARK}", "month-partitioned parquet")
+        if "extracted_at" in df.columns:
+            self._record_watermark(self.spark.read.parquet(self.path).agg(F.max("extracted_at")).first()[0])
         return self.read()
 
     def upsert(self, batch: DataFrame, how: str = "replace", run_id: str | None = None) -> DataFrame:
@@ -167,8 +192,14 @@ class MonthTable:
         merged = spark.read.parquet(f"{stage}/merged")
         if self.exists():
             merged = merged.select(*spark.read.parquet(self.path).columns)
+        existed = self.exists()
+        stamped = "extracted_at" in merged.columns
+        old = self.watermark() if existed and stamped else None
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(PARTITION).parquet(self.path))
-        if not self.exists():
+        if not existed:
             fs.write_marker(spark, f"{self.path}/{TABLE_MARK}", "month-partitioned parquet")
+        if stamped:
+            newest = spark.read.parquet(f"{stage}/batch").agg(F.max("extracted_at")).first()[0]
+            self._record_watermark(max(v for v in (old, newest) if v is not None) if (old or newest) else None)
         fs.write_marker(spark, f"{stage}/{COMMITTED}", "ok")
