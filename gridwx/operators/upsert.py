@@ -15,6 +15,7 @@ half way (some months replaced, others not) finishes as if it never stopped.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -76,6 +77,21 @@ def with_month(df: DataFrame, day: str = "day") -> DataFrame:
     return df.withColumn(PARTITION, F.date_format(F.col(day), "yyyy-MM"))
 
 
+def _to_mark(stamp) -> str:
+    """A collected stamp (naive, in the process's local zone, as PySpark returns it) as
+    UTC ISO text; empty for NULL."""
+    if stamp is None:
+        return ""
+    return stamp.astimezone(dt.timezone.utc).isoformat()
+
+
+def _from_mark(text: str):
+    """The inverse of :func:`_to_mark`."""
+    if text == "":
+        return None
+    return dt.datetime.fromisoformat(text).astimezone().replace(tzinfo=None)
+
+
 @dataclass
 class MonthTable:
     """A Parquet table partitioned by month, with staged, replayable upserts."""
@@ -97,38 +113,30 @@ class MonthTable:
     def watermark(self, col: str = "extracted_at"):
         """The newest extraction stamp in the table; NULL when absent or empty.
 
-        Read from the table's watermark mark, which every committed write keeps current
-        (a merge only ever adds newer stamps, so the mark is the old value or the batch's
-        maximum); a table without the mark is scanned once.
+        Read from the table's watermark mark, which every committed merge keeps current (a
+        merge only ever adds newer stamps, so the mark becomes the larger of the old value
+        and the batch's maximum). A table without a mark, such as one just rebuilt in full,
+        is scanned once and the mark recorded.
         """
         if not self.exists():
             return None
-        if col == "extracted_at":
-            text = fs.read_marker(self.spark, f"{self.path}/{WATERMARK}")
-            if text is not None:
-                return None if text == "" else self._stamp(text)
-        return self.spark.read.parquet(self.path).agg(F.max(col)).first()[0]
-
-    def _stamp(self, text: str):
-        return self.spark.createDataFrame([(text,)], "t string").select(
-            F.col("t").cast("timestamp").alias("t")).first()[0]
+        if col != "extracted_at":
+            return self.spark.read.parquet(self.path).agg(F.max(col)).first()[0]
+        text = fs.read_marker(self.spark, f"{self.path}/{WATERMARK}")
+        if text is not None:
+            return _from_mark(text)
+        newest = self.spark.read.parquet(self.path).agg(F.max(col)).first()[0]
+        self._record_watermark(newest)
+        return newest
 
     def _record_watermark(self, newest) -> None:
-        """Store the table's newest stamp as ISO text in UTC (empty for an empty table)."""
-        if newest is None:
-            text = ""
-        else:
-            text = self.spark.createDataFrame([(newest,)], "t timestamp").select(
-                F.date_format("t", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("t")).first()[0]
-        fs.write_marker(self.spark, f"{self.path}/{WATERMARK}", text)
+        fs.write_marker(self.spark, f"{self.path}/{WATERMARK}", _to_mark(newest))
 
     def write_full(self, df: DataFrame) -> DataFrame:
         """Replace the whole table."""
         (with_month(df).write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy(PARTITION).parquet(self.path))
         fs.write_marker(self.spark, f"{self.path}/{TABLE_MARK}", "month-partitioned parquet")
-        if "extracted_at" in df.columns:
-            self._record_watermark(self.spark.read.parquet(self.path).agg(F.max("extracted_at")).first()[0])
         return self.read()
 
     def upsert(self, batch: DataFrame, how: str = "replace", run_id: str | None = None) -> DataFrame:
