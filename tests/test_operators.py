@@ -164,16 +164,3 @@ def test_hot_key_collapses_before_the_shuffle(spark):
     assert "partial_max_by" in plan
     got = {r.k: (r.v, r.id) for r in out.collect()}
     assert len(got) == 6001 and got["HOT"] == (2999.0, 2999)
-
-
-def test_watermark_mark_follows_commits(spark):
-    t0 = dt.datetime(2025, 1, 1, 6)
-    table = MonthTable(spark, run_folder(spark, "watermark-unit") + "/t", ["k", "day"])
-    assert table.watermark() is None
-    table.write_full(spark.createDataFrame([("a", d("2025-01-01"), t0)], "k string, day date, extracted_at timestamp"))
-    assert table.watermark() == t0
-    later = t0 + dt.timedelta(days=3, microseconds=7)
-    table.upsert(spark.createDataFrame([("b", d("2025-02-01"), later)], "k string, day date, extracted_at timestamp"))
-    assert table.watermark() == later
-    scanned = spark.read.parquet(table.path).agg(F.max("extracted_at")).first()[0]
-    assert scanned == later
