@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridwx.llm.decontaminate import find_items
+from gridwx.llm.language_id import identify_languages
+from gridwx.llm.line_dedup import remove_repeated_lines
 from gridwx.llm.mixing import mix_sources
 from gridwx.llm.quality import score_quality
 from gridwx.llm.quality_stats import STATS
@@ -48,3 +51,24 @@ def repeated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:
     kept = remove_repeats(read(spark, sf_dir, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The predicted language of every document; a third of them is held out from learning."""
+    remainder = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3
+    docs = read(spark, sf_dir, "documents").select("doc_id", "text", "lang")
+    found = identify_languages(docs, learn=remainder != 1)
+    return found.select("doc_id", F.coalesce(remainder == 1, F.lit(False)).alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every benchmark item found in a document, with its score, overlaps and position."""
+    docs = read(spark, sf_dir, "documents").select("doc_id", "text")
+    found = find_items(docs, read(spark, sf_dir, "benchmark"))
+    return found.select("doc_id", F.explode("found").alias("f")).select("doc_id", "f.*")
+
+
+def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the lines that an earlier one holds, and where they were."""
+    kept = remove_repeated_lines(read(spark, sf_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "text", F.size("removed").alias("n_removed"), "removed")

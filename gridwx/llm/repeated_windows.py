@@ -14,16 +14,17 @@ entries that meet for a popular passage number as many as the chunks.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridwx.llm.tables import free_shuffles, staged
 
 RUN = 20
-BLOCK = 1 << 18
+BLOCK = 1 << 14
 
 
 def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", window: int = 50,
@@ -88,7 +89,15 @@ def _pack(batches, chunk_bytes):
 
 
 def _run_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """A hash of the ``length`` bytes from every position, built by doubling."""
+    """A hash of the ``length`` bytes from every position, in blocks that fit the cache."""
+    out = np.empty(len(data) - length + 1, np.uint64)
+    for at in range(0, len(out), BLOCK):
+        out[at:at + BLOCK] = _block_hashes(data[at:at + BLOCK + length - 1], length)
+    return out
+
+
+def _block_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """Run hashes built by doubling."""
     n = len(data) - length + 1
     out, done, width, base = np.zeros(n, np.uint64), 0, 1, 0x9E3779B97F4A7C15
     power = data.astype(np.uint64) + np.uint64(1)
@@ -114,34 +123,42 @@ def _smallest_ahead(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:n], values[width - span:width - span + n]) if span < width else values[:n]
 
 
+@lru_cache(maxsize=4)
+def _powers(base: int, n: int) -> np.ndarray:
+    return np.cumprod(np.r_[np.uint64(1), np.full(n, base, np.uint64)])
+
+
+def _stretch_hashes(hashes: np.ndarray, start: np.ndarray, stop: np.ndarray, base: int) -> np.ndarray:
+    """A hash of the run hashes from start to stop, from running sums weighted by powers of ``base``."""
+    size = 1 << len(hashes).bit_length()
+    sums = np.r_[np.uint64(0), np.cumsum(hashes * _powers(base, size)[:len(hashes)])]
+    back = _powers(pow(base, -1, 1 << 64), size)[start]
+    return (sums[stop] - sums[start]) * back + (stop - start).astype(np.uint64)
+
+
+BASES = (0xD6E8FEB86659FD93, 0xA0761D6478BD642F)
+
+
 def _runs(text: bytes, ends: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
-    """Stretches of window starts filed under one run: first, last, run hash, text hash, row."""
-    found, row, begin = [], 0, 0
+    """Stretches of window starts filed under one run: first, last, run hash, hash of all text
+    covered, row; and the run hashes of all positions."""
     run = min(RUN, window)
-    while row < len(ends):
-        upto = max(row + 1, int(np.searchsorted(ends, begin + BLOCK)))
-        data = np.frombuffer(text, np.uint8, int(ends[upto - 1]) - begin, begin)
-        if len(data) >= window:
-            hashes = _run_hashes(data, run)
-            low = np.uint64((1 << int(len(data)).bit_length()) - 1)
-            # The position in the low bits tells where the smallest is, the first if several are.
-            at = _smallest_ahead((hashes & ~low) | np.arange(len(hashes), dtype=np.uint64), window - run + 1) & low
-            inside = np.ones(len(at), bool)
-            for end in ends[row:upto - 1] - begin:
-                inside[max(0, end - window + 1):end] = False
-            start = np.flatnonzero(inside)
-            if len(start):
-                of = at[start].astype(np.int64)
-                new = np.flatnonzero(np.r_[True, (of[1:] != of[:-1]) | (start[1:] != start[:-1] + 1)])
-                last = start[np.r_[new[1:] - 1, len(start) - 1]]
-                found.append((start[new] + begin, last + begin, hashes[of[new]]))
-        row, begin = upto, int(ends[upto - 1])
-    if not found:
-        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),)
-    first, last, hashes = (np.concatenate(x) for x in zip(*found))
-    digest = xxhash.xxh3_64_intdigest
-    covered = np.fromiter((digest(text[a:b]) for a, b in zip(first.tolist(), (last + window).tolist())), np.uint64, len(first))
-    return first, last, hashes, covered, np.searchsorted(ends, first, side="right")
+    if len(text) < window:
+        none, no_hash = np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return none, none, no_hash, no_hash, none, no_hash
+    hashes = _run_hashes(np.frombuffer(text, np.uint8), run)
+    low = np.uint64((1 << len(text).bit_length()) - 1)
+    # The position in the low bits tells where the smallest is, the first if several are.
+    at = _smallest_ahead((hashes & ~low) | np.arange(len(hashes), dtype=np.uint64), window - run + 1) & low
+    inside = np.ones(len(at), bool)
+    for end in ends[:-1].tolist():
+        inside[max(0, end - window + 1):end] = False
+    start = np.flatnonzero(inside)
+    of = at[start].astype(np.int64)
+    new = np.flatnonzero(np.r_[True, (of[1:] != of[:-1]) | (start[1:] != start[:-1] + 1)][:len(start)])
+    first, last = start[new], start[np.r_[new[1:] - 1, len(start) - 1][:len(new)]]
+    covered = _stretch_hashes(hashes, first, last + window - run + 1, BASES[0])
+    return first, last, hashes[of[new]], covered, np.searchsorted(ends, first, side="right"), hashes
 
 
 def _entries(chunk: int, high: np.ndarray, low: np.ndarray, digits: int):
@@ -155,12 +172,11 @@ def _entries(chunk: int, high: np.ndarray, low: np.ndarray, digits: int):
         "chunk": pa.array([chunk] * len(blobs), pa.int64()), "entries": pa.array(blobs, pa.binary())})
 
 
-def _varied(runs: np.ndarray, covered: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct runs, the text hash of one occurrence, and whether others cover other text."""
-    values, first, which = np.unique(runs, return_index=True, return_inverse=True)
-    differs = np.zeros(len(values), bool)
-    differs[which[covered != covered[first][which]]] = True
-    return values, covered[first], differs[which]
+def _varying(runs: np.ndarray, covered: np.ndarray) -> np.ndarray:
+    """Runs that occur with different text covered."""
+    order = np.argsort(runs)
+    runs, covered = runs[order], covered[order]
+    return np.unique(runs[1:][(runs[1:] == runs[:-1]) & (covered[1:] != covered[:-1])])
 
 
 def _chunks(batches):
@@ -171,16 +187,14 @@ def _chunks(batches):
 
 def _run_entries(batches, window, digits):
     for row, ends in _chunks(batches):
-        _, _, runs, covered, _ = _runs(row["text"], ends, window)
-        if not len(runs):
-            continue
-        values, text, varied = _varied(runs, covered)
-        text[np.isin(values, runs[varied])] = 0
-        yield _entries(row["chunk"], values, text, digits)
+        _, _, runs, covered, _, _ = _runs(row["text"], ends, window)
+        values, one = np.unique(runs, return_index=True)
+        low = np.where(np.isin(values, _varying(runs, covered)), np.uint64(0), covered[one] | np.uint64(1))
+        yield _entries(row["chunk"], values, low, digits)
 
 
 def _compare(table: pa.Table) -> pa.Table:
-    """Of one digit's entries: lows known from a smaller chunk with the same high, and highs
+    """Of one digit's entries, the highs that a smaller chunk has with the same low (known), and those
     that chunks share with different lows. A low of 0 stands for several."""
     chunks = table.column("chunk").to_pylist()
     blobs = [np.frombuffer(b, np.uint64) for b in table.column("entries").to_pylist()]
@@ -203,7 +217,7 @@ def _compare(table: pa.Table) -> pa.Table:
     hits = hits[np.argsort(of[hits], kind="stable")]
     for part in np.split(hits, np.flatnonzero(np.diff(of[hits])) + 1) if len(hits) else []:
         out["chunk"].append(chunks[of[part[0]]])
-        out["known"].append(low[part[known[part]]].tobytes())
+        out["known"].append(high[part[known[part]]].tobytes())
         out["shared"].append(high[part[shared[part]]].tobytes())
     return pa.table({"chunk": pa.array(out["chunk"], pa.int64()), "known": pa.array(out["known"], pa.binary()),
                      "shared": pa.array(out["shared"], pa.binary())})
@@ -219,9 +233,8 @@ def _starts(first: np.ndarray, last: np.ndarray) -> np.ndarray:
     return np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum()) if len(n) else first
 
 
-def _digests(text: bytes, starts: np.ndarray, window: int) -> np.ndarray:
-    digest = xxhash.xxh3_128_digest
-    return np.frombuffer(b"".join([digest(text[p:p + window]) for p in starts.tolist()]), np.uint64).reshape(-1, 2)
+def _digests(hashes: np.ndarray, starts: np.ndarray, window: int, base: int) -> np.ndarray:
+    return _stretch_hashes(hashes, starts, starts + window - min(RUN, window) + 1, base)
 
 
 def _window_entries(batches, window, digits):
@@ -229,11 +242,12 @@ def _window_entries(batches, window, digits):
         shared = _values(row["shared"])
         if not len(shared):
             continue
-        first, last, runs, covered, _ = _runs(row["text"], ends, window)
-        open_ = np.flatnonzero(np.isin(runs, shared) & ~np.isin(covered, _values(row["known"])))
-        open_ = open_[np.unique(covered[open_], return_index=True)[1]]
-        digests = np.unique(_digests(row["text"], _starts(first[open_], last[open_]), window), axis=0)
-        yield _entries(row["chunk"], digests[:, 0], digests[:, 1], digits)
+        first, last, runs, covered, _, hashes = _runs(row["text"], ends, window)
+        look = np.flatnonzero(np.isin(runs, shared))
+        look = look[np.unique(covered[look], return_index=True)[1]]
+        starts = _starts(first[look], last[look])
+        high, one = np.unique(_digests(hashes, starts, window, BASES[0]), return_index=True)
+        yield _entries(row["chunk"], high, _digests(hashes, starts[one], window, BASES[1]) | np.uint64(1), digits)
 
 
 def _after_smaller(values: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -247,11 +261,11 @@ def _after_smaller(values: np.ndarray, keys: np.ndarray) -> np.ndarray:
 def _cut(batches, window):
     for row, ends in _chunks(batches):
         text, keys = row["text"], np.frombuffer(row["keys"], np.int64)
-        first, last, runs, covered, of = _runs(text, ends, window)
-        gone = np.isin(covered, _values(row["known"])) | _after_smaller(covered, keys[of])
-        look = np.flatnonzero(~gone & (_varied(runs, covered)[2] | np.isin(runs, _values(row["shared"]))) if len(runs) else gone)
+        first, last, runs, covered, of, hashes = _runs(text, ends, window)
+        gone = np.isin(runs, _values(row["known"])) | _after_smaller(covered, keys[of])
+        look = np.flatnonzero(~gone & (np.isin(runs, _varying(runs, covered)) | np.isin(runs, _values(row["shared"]))))
         starts = _starts(first[look], last[look])
-        digests = _digests(text, starts, window)[:, 1]
+        digests = _digests(hashes, starts, window, BASES[0])
         owner = np.repeat(of[look], last[look] - first[look] + 1)
         hit = starts[_after_smaller(digests, keys[owner]) | np.isin(digests, _values(row["windows"]))]
         change = np.zeros(len(text) + 1, np.int32)
