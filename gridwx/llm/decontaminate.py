@@ -1,17 +1,16 @@
 """Find training texts that contain test items.
 
 An inverted index of the test items is searched with passages of every text. Scores are
-BM25, scaled so that an item scores 1 on itself. Block-max WAND skips items that cannot
-reach the threshold. An item that does is confirmed if the passage holds the five-word
+BM25, scaled so that an item scores 1 on itself. As in block-max WAND, the highest weights
+of a block of postings bound what its items can score, and blocks below the threshold are skipped. An item that does is confirmed if the passage holds the five-word
 runs of both its question and its answer.
 """
 
 from __future__ import annotations
 
 import math
-from bisect import bisect_left
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
@@ -24,7 +23,7 @@ PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 FOLD = bytes.maketrans(bytes(range(65, 91)) + PUNCTUATION, bytes(range(97, 123)) + b" " * len(PUNCTUATION))
 RUN = 5
 K1, B = 1.2, 0.75
-BLOCK = 32
+BLOCK = 4
 FOUND = "array<struct<item_id:bigint,score:double,question_overlap:double,answer_overlap:double,first_word:int>>"
 
 
@@ -39,10 +38,10 @@ def runs(words: list[bytes]) -> set[tuple[bytes, ...]]:
 
 
 class ItemIndex:
-    """BM25 postings of test items in blocks that know their highest weight."""
+    """BM25 postings of test items in blocks, with each term's highest weight per block."""
 
     def __init__(self, items: list[tuple[int, str]], threshold: float):
-        self.threshold = threshold
+        self.threshold = threshold - 1e-6
         words = [fold(t) for _, t in items]
         self.items = [i for i, _ in items]
         # Without a marked answer, the second half of an item counts as its answer.
@@ -50,70 +49,41 @@ class ItemIndex:
         self.passage = 2 * max(map(len, words), default=1)
         seen = Counter(t for w in words for t in set(w))
         mean = sum(map(len, words)) / max(1, len(words))
-        postings = defaultdict(list)
-        self.telling: dict[bytes, float] = defaultdict(float)
+        self.terms = {t: n for n, t in enumerate(seen)}
+        self.weights: list[dict[int, float]] = []
+        self.highest = np.zeros((len(seen), -(-len(words) // BLOCK)), np.float32)
         for i, w in enumerate(words):
-            scores = {t: math.log(1 + (len(words) - seen[t] + 0.5) / (seen[t] + 0.5)) * n * (K1 + 1)
+            scores = {self.terms[t]: math.log(1 + (len(words) - seen[t] + 0.5) / (seen[t] + 0.5)) * n * (K1 + 1)
                       / (n + K1 * (1 - B + B * len(w) / mean)) for t, n in Counter(w).items()}
-            total, low = sum(scores.values()), 0.0
-            for t, score in sorted(scores.items(), key=lambda x: x[1]):
-                postings[t].append((i, score / total))
-                low += score / total
-                # An item's lowest weights, up to half the threshold, cannot carry it alone.
-                if low > threshold / 2:
-                    self.telling[t] = max(self.telling[t], score / total)
-        self.telling = dict(self.telling)
-        self.postings = {t: ([i for i, _ in p], [s for _, s in p], max(s for _, s in p),
-                             [max(s for _, s in p[a:a + BLOCK]) for a in range(0, len(p), BLOCK)]) for t, p in postings.items()}
-
-    def passages(self, words: list[bytes]) -> Iterator[int]:
-        """Starts of the half-overlapping passages whose telling words can reach the threshold."""
-        weights = np.fromiter(map(self.telling.get, words, repeat(0.0)), float, len(words))
-        if weights.sum() < self.threshold / 2 - 1e-9:
-            return
-        sums = np.r_[0.0, np.cumsum(weights)]
-        starts = np.arange(0, max(1, len(words) - self.passage // 2), max(1, self.passage // 2))
-        ends = np.minimum(starts + self.passage, len(words))
-        yield from starts[sums[ends] - sums[starts] >= self.threshold / 2 - 1e-9].tolist()
-
-    def search(self, words: Iterable[bytes]) -> Iterator[tuple[int, float]]:
-        """All items that score the threshold or more, by block-max WAND."""
-        lists = [[self.postings[t], 0] for t in set(words) if t in self.postings]
-        at = lambda x: x[0][0][x[1]]
-        limit = self.threshold - 1e-9
-        while lists:
-            lists.sort(key=at)
-            bound, pivot = 0.0, -1
-            for n, x in enumerate(lists):
-                bound += x[0][2]
-                if bound >= limit:
-                    pivot = n
-                    break
-            if pivot < 0:
-                return
-            item = at(lists[pivot])
-            while pivot + 1 < len(lists) and at(lists[pivot + 1]) == item:
-                pivot += 1
-            ahead = lists[:pivot + 1]
-            for x in ahead:
-                x[1] = bisect_left(x[0][0], item, x[1])
-            here = [x for x in ahead if x[1] < len(x[0][0]) and at(x) == item]
-            if sum(x[0][3][x[1] // BLOCK] for x in here) >= limit:
-                score = sum(x[0][1][x[1]] for x in here)
-                if score >= limit:
-                    yield item, score
-            for x in here:
-                x[1] += 1
-            lists = [x for x in lists if x[1] < len(x[0][0])]
+            total = sum(scores.values())
+            self.weights.append({t: score / total for t, score in scores.items()})
+            for t, weight in self.weights[-1].items():
+                self.highest[t, i // BLOCK] = max(self.highest[t, i // BLOCK], weight)
+
+    def search(self, terms: np.ndarray) -> Iterator[tuple[int, float]]:
+        """All items that score the threshold or more on a passage's distinct terms.
+
+        The highest weights of a block bound all its items; blocks whose bound stays below the threshold
+        are skipped whole, and the items of the others are scored.
+        """
+        blocks = np.flatnonzero(self.highest[terms].sum(axis=0) >= self.threshold)
+        if len(blocks):
+            present = set(terms.tolist())
+            for i in (i for b in blocks.tolist() for i in range(b * BLOCK, min(len(self.items), (b + 1) * BLOCK))):
+                score = sum(w for t, w in self.weights[i].items() if t in present)
+                if score >= self.threshold:
+                    yield i, score
 
     def matches(self, text: str | None, overlap: float) -> list[tuple]:
-        """The best passage for every item found in ``text``."""
+        """The best passage for every item found in ``text``, from half-overlapping passages."""
         words, best = fold(text), {}
-        for start in self.passages(words):
-            passage = words[start:start + self.passage]
+        terms = np.fromiter(map(self.terms.get, words, repeat(-1)), np.int32, len(words))
+        half = self.passage // 2
+        for start in range(0, max(1, len(words) - half), half):
             held = None
-            for item, score in self.search(passage):
-                held = held or runs(passage)
+            distinct = np.unique(terms[start:start + self.passage])
+            for item, score in self.search(distinct[distinct >= 0]):
+                held = held or runs(words[start:start + self.passage])
                 question, answer = (len(part & held) / len(part) for part in self.parts[item])
                 if min(question, answer) >= overlap:
                     best[item] = max(best.get(item, ()), (score, question, answer, -start))
@@ -134,7 +104,7 @@ def item_blocks(items: DataFrame, key: str, text: str, size: int) -> Iterator[li
 
 
 def find_items(df: DataFrame, items: DataFrame, text: str = "text", item_key: str = "item_id", item_text: str = "text",
-               threshold: float = 0.6, overlap: float = 0.8, block_size: int = 5000) -> DataFrame:
+               threshold: float = 0.6, overlap: float = 0.8, block_size: int = 1000) -> DataFrame:
     """Add ``found``: the test items that each text contains, with score, overlaps and position.
 
     Items are indexed ``block_size`` at a time, so workers hold a bounded index however

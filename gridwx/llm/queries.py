@@ -16,6 +16,8 @@ from gridwx.llm.sharding import assign_shards
 from gridwx.llm.simhash import near_duplicates
 from gridwx.llm.tables import read
 from gridwx.llm.text import utf8_bytes
+from gridwx.llm.warc import read_archives, write_archives
+from gridwx.session import run_folder
 
 
 def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -72,3 +74,11 @@ def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the lines that an earlier one holds, and where they were."""
     kept = remove_repeated_lines(read(spark, sf_dir, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "text", F.size("removed").alias("n_removed"), "removed")
+
+
+def warc_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every page written to WARC archives and read back."""
+    path = run_folder(spark, "warc")
+    write_archives(read(spark, sf_dir, "pages"), path)
+    back = read_archives(spark, path)
+    return back.select(F.col("key").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
