@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridwx.llm.tables import free_shuffles, staged
+from gridwx.llm.tables import staged
 
 RUN = 20
 BLOCK = 1 << 14
@@ -35,22 +35,18 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", windo
     smaller key. All is judged on the input. NULL texts are empty. Rows with a NULL key are
     neither smaller nor larger than others and stay whole; rows that share a key do not affect each other.
     """
-    spark = df.sparkSession
-    digits = max(8, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    digits = max(8, 2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     # The packing writes bytes as text columns hold them; cuts may fall inside a character.
     rows = df.select(F.col(key).cast("long").alias("key"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
     packed = rows.where("key is not null").repartitionByRange("key").sortWithinPartitions("key").mapInArrow(
         lambda batches: _pack(batches, chunk_bytes), "chunk bigint, keys binary, ends binary, text binary")
     chunks = staged(packed, "chunks")
-    free_shuffles(spark)
 
     entries = chunks.mapInArrow(lambda b: _run_entries(b, window, digits), ENTRY)
     marks = staged(_gathered(entries), "repeated-runs")
-    free_shuffles(spark)
     marked = chunks.join(marks, "chunk", "left")
     entries = marked.mapInArrow(lambda b: _window_entries(b, window, digits), ENTRY)
     windows = staged(_gathered(entries).select("chunk", F.col("known").alias("windows")), "repeated-windows")
-    free_shuffles(spark)
     out = marked.join(windows, "chunk", "left").mapInArrow(
         lambda b: _cut(b, window), "key bigint, n_bytes bigint, kept binary, removed array<struct<start:bigint,end:bigint>>")
     whole = rows.where("key is null").select(

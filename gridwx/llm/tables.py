@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import gc
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +9,8 @@ from pyspark.sql import functions as F
 
 from gridwx.session import run_folder
 
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "pages": "page_id bigint, url string, html string",
@@ -28,11 +29,17 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder of this run and read it back.
 
     Later steps start from the written files: they can be read again after executors are
-    lost, their size is known to the planner, and the shuffles before them can be freed.
+    lost, and their size is known to the planner. Nothing needs the shuffle files of the write any
+    more, so Spark removes them when it ends; the disk then holds one step's at a time.
     """
     spark = df.sparkSession
     path = os.path.join(run_folder(spark, name), "data")
-    df.write.option("compression", "zstd").parquet(path)
+    before = spark.conf.get(CLEAN_UP)
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(CLEAN_UP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -51,13 +58,3 @@ def unused_name(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name = "_" + name
     return name
-
-
-def free_shuffles(spark: SparkSession) -> None:
-    """Let Spark remove shuffle files of finished steps.
-
-    Spark frees them when the driver collects the garbage of their plans; asking for it
-    between large steps keeps the disk at one step's files instead of all.
-    """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
