@@ -6,14 +6,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def lenient_double(col: Column | str) -> Column:
     """A JSON leaf read as text becomes a double when the text reads as a number.
 
-    Numbers sent as text (``"1234.5"``) parse; ``"n/d"``, booleans, NULL and absent
-    leaves become NULL without failing the row or its array.
+    Numbers sent as text (``"1234.5"``) parse; ``"n/d"``, ``"NaN"``, ``"1.5d"``, booleans, NULL and
+    absent leaves become NULL without failing the row or its array.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return c.try_cast("double")
+    return F.when(c.rlike(NUMBER), c.try_cast("double"))
 
 
 def round_half_away(col: Column | str, digits: int = 2) -> Column:
@@ -50,12 +53,9 @@ def ratio_percent(num: Column | str, den: Column | str, digits: int | None = Non
     return round_half_away(pct, digits) if digits is not None else pct
 
 
-def exact_percent(num: Column | str, den: Column | str, digits: int = 2) -> Column:
-    """round(100 * num / den, digits) on decimal inputs, half away from zero, as a double;
-    NULL when either side is NULL or the denominator is 0."""
+def rounded_percent(num: Column | str, den: Column | str, digits: int = 2) -> Column:
+    """round(100 * num / den, digits), half away from zero; NULL when either side is NULL or
+    the denominator is 0. Noise beyond the ninth decimal is cleared first."""
     n = F.col(num) if isinstance(num, str) else num
     d = F.col(den) if isinstance(den, str) else den
-    # Narrow decimals keep 16 fractional digits through the division, so the final
-    # rounding sees the exact quotient.
-    q = (n * F.lit(100)).cast("decimal(22,9)") / d.cast("decimal(20,9)")
-    return F.when(d != F.lit(0), F.round(q, digits)).cast("double")
+    return F.when(d != F.lit(0.0), F.round(F.round(F.lit(100.0) * (n / d), 9), digits))

@@ -7,19 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Exact decimal type for sums and means that are rounded afterwards: each double enters
-# with its shortest decimal form, so results do not depend on summation order.
-EXACT = "decimal(28,9)"
-
-
-def exact_sum(col: str) -> F.Column:
-    """Sum in exact decimal arithmetic (NULL when all values are NULL)."""
-    return F.sum(F.col(col).cast(EXACT))
-
 
 def rounded_mean(col: str, digits: int = 2) -> F.Column:
-    """Mean rounded to ``digits`` decimals, half away from zero, computed exactly."""
-    return F.round(F.avg(F.col(col).cast(EXACT)), digits).cast("double")
+    """Mean rounded to ``digits`` decimals, half away from zero.
+
+    Rounding to nine decimals first clears the noise of summation, so half-way means do not
+    depend on the order of the rows.
+    """
+    return F.round(F.round(F.avg(col), 9), digits)
 
 
 def weather_rollup(df: DataFrame, by: Sequence[str], count: str | None = "site_count") -> DataFrame:
@@ -38,23 +33,17 @@ def weather_rollup(df: DataFrame, by: Sequence[str], count: str | None = "site_c
     return df.groupBy(*by).agg(*aggs)
 
 
-def generation_rollup(df: DataFrame, by: Sequence[str], renewable: str = "Renovable",
-                      exact: bool = False) -> DataFrame:
+def generation_rollup(df: DataFrame, by: Sequence[str], renewable: str = "Renovable") -> DataFrame:
     """Renewable and total generation per group.
 
     Renewable sums rows typed exactly ``renewable``; it is NULL when no row matches, not
-    0. Other types (lower case, 'Otro', NULL) count in the total only. With ``exact`` the
-    sums stay decimal (for a share rounded afterwards); otherwise they are doubles.
+    0. Other types (lower case, 'Otro', NULL) count in the total only.
     """
-    gen = F.col("generation_mwh").cast(EXACT)
-    sums = df.groupBy(*by).agg(
+    gen = F.col("generation_mwh")
+    return df.groupBy(*by).agg(
         F.sum(F.when(F.col("renewable_type") == F.lit(renewable), gen)).alias("renewable_mwh"),
         F.sum(gen).alias("total_mwh"),
     )
-    if exact:
-        return sums
-    return sums.withColumn("renewable_mwh", F.col("renewable_mwh").cast("double")).withColumn(
-        "total_mwh", F.col("total_mwh").cast("double"))
 
 
 def share_of_sums(num: str, den: str, null_num_as_zero: bool) -> F.Column:

@@ -15,12 +15,14 @@ half way (some months replaced, others not) finishes as if it never stopped.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gridwx.operators.dedup import latest_by_key
 from gridwx.operators.joins import null_safe_on
@@ -55,7 +57,12 @@ def after_watermark(docs: DataFrame, col: str, watermark) -> DataFrame:
     """
     if watermark is None:
         return docs
-    return docs.where(F.col(col) > F.lit(watermark))
+    return docs.where(F.col(col) > instant(watermark))
+
+
+def instant(value) -> Column:
+    """A stamp as a column; an int counts microseconds since 1970 in UTC, which no local clock shifts."""
+    return F.timestamp_micros(F.lit(value)) if isinstance(value, int) else F.lit(value).cast("timestamp")
 
 
 def replace_by_key(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -89,21 +96,26 @@ class MonthTable:
         no ``_SUCCESS`` at the root, so the table keeps its own mark)."""
         return fs.exists(self.spark, f"{self.path}/{TABLE_MARK}")
 
+    def _rows(self) -> DataFrame:
+        """The table with its stored schema, which an empty table has too."""
+        schema = StructType.fromJson(json.loads(fs.read_marker(self.spark, f"{self.path}/{TABLE_MARK}")))
+        return self.spark.read.schema(schema).parquet(self.path)
+
     def read(self) -> DataFrame:
         """The table without its partition column."""
-        return self.spark.read.parquet(self.path).drop(PARTITION)
+        return self._rows().drop(PARTITION)
 
     def watermark(self, col: str = "extracted_at"):
-        """The newest extraction stamp in the table; NULL when absent or empty."""
+        """The newest extraction stamp in the table, in microseconds; None when absent or empty."""
         if not self.exists():
             return None
-        return self.spark.read.parquet(self.path).agg(F.max(col)).first()[0]
+        return self._rows().agg(F.unix_micros(F.max(col))).first()[0]
 
     def write_full(self, df: DataFrame) -> DataFrame:
         """Replace the whole table."""
         (with_month(df).write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy(PARTITION).parquet(self.path))
-        fs.write_marker(self.spark, f"{self.path}/{TABLE_MARK}", "month-partitioned parquet")
+        fs.write_marker(self.spark, f"{self.path}/{TABLE_MARK}", with_month(df).schema.json())
         return self.read()
 
     def upsert(self, batch: DataFrame, how: str = "replace", run_id: str | None = None) -> DataFrame:
@@ -114,7 +126,7 @@ class MonthTable:
         if fs.exists(self.spark, f"{stage}/{COMMITTED}"):
             return self.read()
         if self.exists():
-            require_same_schema(self.spark.read.parquet(self.path), with_month(batch))
+            require_same_schema(self._rows(), with_month(batch))
         if not fs.exists(self.spark, f"{stage}/batch/_SUCCESS"):
             with_month(batch).write.mode("overwrite").parquet(f"{stage}/batch")
             fs.write_marker(self.spark, f"{stage}/_HOW", how)
@@ -155,9 +167,13 @@ class MonthTable:
                 fs.write_marker(spark, f"{stage}/{COMMITTED}", "empty")
                 return
             if self.exists():
-                current = spark.read.parquet(self.path)
+                current = self._rows()
                 require_same_schema(current, batch)
-                current = current.where(F.col(PARTITION).isin(months))
+                # Rows without a day have no month; isin would lose theirs.
+                touched = F.col(PARTITION).isin([m for m in months if m is not None])
+                if None in months:
+                    touched = touched | F.col(PARTITION).isNull()
+                current = current.where(touched)
                 batch = batch.select(*current.columns)
                 merged = (replace_by_key(current, batch, self.keys) if how == "replace"
                           else newer_wins(current, batch, self.keys, self.order))
@@ -166,9 +182,9 @@ class MonthTable:
             merged.write.mode("overwrite").partitionBy(PARTITION).parquet(f"{stage}/merged")
         merged = spark.read.parquet(f"{stage}/merged")
         if self.exists():
-            merged = merged.select(*spark.read.parquet(self.path).columns)
+            merged = merged.select(*self._rows().columns)
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(PARTITION).parquet(self.path))
         if not self.exists():
-            fs.write_marker(spark, f"{self.path}/{TABLE_MARK}", "month-partitioned parquet")
+            fs.write_marker(spark, f"{self.path}/{TABLE_MARK}", merged.schema.json())
         fs.write_marker(spark, f"{stage}/{COMMITTED}", "ok")

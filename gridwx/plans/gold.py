@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridwx.functions.dates import calendar_columns
-from gridwx.functions.numeric import cooling_degree_days, exact_percent, heating_degree_days
+from gridwx.functions.numeric import cooling_degree_days, rounded_percent, heating_degree_days
 from gridwx.functions.text import md5_id
 from gridwx.operators.joins import sized_broadcast
 from gridwx.operators.measures import generation_rollup, weather_rollup
@@ -79,7 +79,7 @@ def fact_demand_weather(silver_demand: DataFrame, silver_weather: DataFrame, sil
     Degree days are 0, not NULL, on a day without weather.
     """
     weather = area_daily_weather(silver_weather, sites, areas, count=None)
-    generation = generation_rollup(silver_generation, ["area_code", "day"], exact=True)
+    generation = generation_rollup(silver_generation, ["area_code", "day"])
     demand = silver_demand.select("area_code", "day", "demand_mwh")
     joined = demand.join(weather, ["area_code", "day"], "left").join(generation, ["area_code", "day"], "left")
     return joined.select(
@@ -88,5 +88,5 @@ def fact_demand_weather(silver_demand: DataFrame, silver_weather: DataFrame, sil
         cooling_degree_days("temp_mean_c").alias("cooling_degree_days"),
         F.col("renewable_mwh").cast("double").alias("renewable_mwh"),
         F.col("total_mwh").cast("double").alias("total_mwh"),
-        exact_percent("renewable_mwh", "total_mwh", 2).alias("pct_renewable"),
+        rounded_percent("renewable_mwh", "total_mwh", 2).alias("pct_renewable"),
     )

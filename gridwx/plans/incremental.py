@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridwx.operators.upsert import MonthTable, after_watermark
+from gridwx.operators.upsert import MonthTable, after_watermark, instant
 from gridwx.plans import silver
 
 
@@ -60,17 +60,17 @@ def full_build(spark: SparkSession, valid_docs: DataFrame, spec: SilverSpec, fol
 def two_loads(spark: SparkSession, valid_docs: DataFrame, spec: SilverSpec, folder: str, cutoff) -> DataFrame:
     """Load 1 from documents stamped before ``cutoff``, then load 2 from everything newer
     than the table's watermark."""
-    first = valid_docs.where(F.col("extracted_at") < F.lit(cutoff).cast("timestamp"))
+    first = valid_docs.where(F.col("extracted_at") < instant(cutoff))
     incremental_load(spark, first, spec, folder)
     return incremental_load(spark, valid_docs, spec, folder)
 
 
 def midpoint_stamp(df: DataFrame, col: str = "extracted_at"):
     """The instant halfway between the smallest and largest stamp (a default cutoff)."""
-    row = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()
+    row = df.agg(F.unix_micros(F.min(col)).alias("lo"), F.unix_micros(F.max(col)).alias("hi")).first()
     if row["lo"] is None:
         return None
-    return row["lo"] + (row["hi"] - row["lo"]) / 2
+    return row["lo"] + (row["hi"] - row["lo"]) // 2
 
 
 def upsert_readings(spark: SparkSession, readings: DataFrame, build: Callable[[DataFrame], DataFrame],
@@ -78,7 +78,7 @@ def upsert_readings(spark: SparkSession, readings: DataFrame, build: Callable[[D
     """Target: silver from readings stamped at or before ``cutoff``; batch: silver from the
     later readings; the batch replaces target rows with the same key, rewriting only the
     months it touches."""
-    c = F.lit(cutoff).cast("timestamp")
+    c = instant(cutoff)
     table = MonthTable(spark, folder, keys)
     table.write_full(build(readings.where(F.col("extracted_at") <= c)))
     return table.upsert(build(readings.where(F.col("extracted_at") > c)), how="replace")

@@ -132,3 +132,11 @@ def test_daily_job_lands_only_new_documents(spark, small_dir):
     again, _, _ = daily_refresh(spark, rest, t.weather_sites, t.grid_areas, state)
     assert spark.read.parquet(os.path.join(state, "raw")).count() == landed
     assert_same_rows(again.toPandas(), before)
+
+
+def test_cutoff_before_all_documents(spark, small_dir):
+    early = "2000-01-01 00:00:00"
+    for job, whole in ((jobs.incremental_demand_refresh, jobs.ingest_demand_documents),
+                       (jobs.upsert_demand_batch, jobs.latest_demand_readings)):
+        got, expected = job(spark, small_dir, cutoff=early), whole(spark, small_dir)
+        assert got.count() == expected.select("area_code", "day").distinct().count() > 0

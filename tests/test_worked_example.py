@@ -151,3 +151,13 @@ def test_weekly_mix(state):
 def test_monthly_share(state):
     got = {r.month: r.pct_renewable for r in dashboard.monthly_share(state["fact"]).collect()}
     assert got == {d("2025-03-01"): pytest.approx(37.5), d("2025-04-01"): None}
+
+
+def test_one_huge_meter_value_leaves_the_day_right(spark):
+    from gridwx.functions.numeric import rounded_percent
+    from gridwx.operators.measures import generation_rollup
+
+    rows = [(k, v, t) for k, v in enumerate((2e11, 1e20, 1e300)) for t in ("Renovable", "Otro")]
+    df = spark.createDataFrame(rows, "day int, generation_mwh double, renewable_type string")
+    got = generation_rollup(df, ["day"]).withColumn("share", rounded_percent("renewable_mwh", "total_mwh"))
+    assert sorted((r.total_mwh, r.share) for r in got.collect()) == [(4e11, 50.0), (2e20, 50.0), (2e300, 50.0)]
