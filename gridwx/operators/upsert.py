@@ -120,7 +120,11 @@ class MonthTable:
 
     def upsert(self, batch: DataFrame, how: str = "replace", run_id: str | None = None) -> DataFrame:
         """Merge ``batch`` into the table; ``how`` is 'replace' (delete-then-insert by key)
-        or 'newer' (a row only replaces an older one). Creates the table when absent."""
+        or 'newer' (a row only replaces an older one). Creates the table when absent.
+
+        A run with a given ``run_id`` is applied once and keeps its staged files as the
+        record of that; without one they are removed after the merge."""
+        own = run_id is None
         run_id = run_id or uuid.uuid4().hex
         stage = f"{self.path}/{STAGING}/{run_id}"
         if fs.exists(self.spark, f"{stage}/{COMMITTED}"):
@@ -131,6 +135,8 @@ class MonthTable:
             with_month(batch).write.mode("overwrite").parquet(f"{stage}/batch")
             fs.write_marker(self.spark, f"{stage}/_HOW", how)
         self._merge_staged(stage, how)
+        if own:
+            fs.remove_own(self.spark, stage)
         return self.read()
 
     def stage_only(self, batch: DataFrame, how: str = "replace", run_id: str | None = None) -> str:
@@ -164,6 +170,8 @@ class MonthTable:
             # The touched months are a short list (one per calendar month in the batch).
             months = [r[0] for r in batch.select(PARTITION).distinct().collect()]
             if not months:
+                if not self.exists():
+                    fs.write_marker(spark, f"{self.path}/{TABLE_MARK}", batch.schema.json())
                 fs.write_marker(spark, f"{stage}/{COMMITTED}", "empty")
                 return
             if self.exists():

@@ -11,9 +11,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridwx.functions.dates import local_day
+from gridwx.functions.dates import calendar_columns, local_day
 from gridwx.functions.numeric import cooling_degree_days, heating_degree_days
-from gridwx.operators.joins import sized_broadcast
 from gridwx.operators.measures import share_of_sums, weekly_totals
 from gridwx.operators.quality import check_accepted_values, check_range
 from gridwx.operators.ranking import category_totals, peak_row, top_n
@@ -161,11 +160,11 @@ def area_monthly_degree_days(fact: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("days"))
 
 
-def weekday_demand_profile(fact: DataFrame, calendar: DataFrame) -> DataFrame:
+def weekday_demand_profile(fact: DataFrame) -> DataFrame:
     """Mean daily demand per area and ISO weekday, with the weekday's name and the number
     of days with a demand value: the working-calendar effect on demand."""
-    cal = sized_broadcast(calendar.select("day", "iso_weekday", "day_name"))
-    return fact.join(cal, "day", "inner").groupBy("area_code", "iso_weekday", "day_name").agg(
+    days = fact.where(F.col("day").isNotNull()).withColumn("_calendar", F.struct(*calendar_columns("day")))
+    return days.groupBy("area_code", "_calendar.iso_weekday", "_calendar.day_name").agg(
         F.avg("demand_mwh").alias("mean_demand_mwh"), F.count("demand_mwh").alias("days"))
 
 

@@ -12,8 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridwx.functions.dates import day_type
-from gridwx.operators.joins import sized_broadcast
+from gridwx.functions.dates import calendar_columns, day_type
 from gridwx.operators.loess import loess
 from gridwx.operators.measures import share_of_sums
 from gridwx.operators.ranking import top_n_with_other
@@ -42,26 +41,26 @@ def filter_period(df: DataFrame, date: str, start: dt.date | str | None, end: dt
     return df
 
 
-def detail_rows(fact: DataFrame, calendar: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Fact days joined with the calendar, in GWh, with the day type and a trailing
-    seven-row mean computed within each series of ``by``."""
-    cal = sized_broadcast(calendar.select("day", "day_name", "season", "is_weekend"))
-    rows = fact.join(cal, "day", "inner").select(
+def detail_rows(fact: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Fact days in GWh with their calendar labels, the day type and a trailing seven-row
+    mean computed within each series of ``by``. The labels follow from the day, so no
+    calendar table is read."""
+    labelled = fact.where(F.col("day").isNotNull()).withColumn("_calendar", F.struct(*calendar_columns("day")))
+    rows = labelled.select(
         *by, "day", (F.col("demand_mwh") / F.lit(1000.0)).alias("demand_gwh"), "temp_mean_c",
-        "renewable_mwh", "total_mwh", "day_name", "season", day_type("is_weekend").alias("day_type"))
+        "renewable_mwh", "total_mwh", "_calendar.day_name", "_calendar.season", day_type("_calendar.is_weekend").alias("day_type"))
     return rolling_mean(rows, "day", "demand_gwh", 7, by, "mean_7d")
 
 
-def daily_detail(fact: DataFrame, calendar: DataFrame, area: str = NATIONAL_AREA,
-                 start=None, end=None) -> DataFrame:
+def daily_detail(fact: DataFrame, area: str = NATIONAL_AREA, start=None, end=None) -> DataFrame:
     """Daily rows of one area and period; the trailing mean starts inside the period."""
     f = filter_period(fact.where(F.col("area_code") == F.lit(area)), "day", start, end)
-    return detail_rows(f.drop("area_code"), calendar, ()).select(*DETAIL_COLUMNS)
+    return detail_rows(f.drop("area_code"), ()).select(*DETAIL_COLUMNS)
 
 
-def area_daily_detail(fact: DataFrame, calendar: DataFrame) -> DataFrame:
+def area_daily_detail(fact: DataFrame) -> DataFrame:
     """Daily rows of every area over its whole history, trailing mean per area."""
-    return detail_rows(fact, calendar, ("area_code",)).select("area_code", *DETAIL_COLUMNS)
+    return detail_rows(fact, ("area_code",)).select("area_code", *DETAIL_COLUMNS)
 
 
 def kpis(detail: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -16,7 +16,7 @@ from gridwx.operators.loess import binned_loess
 from gridwx.operators.upsert import MonthTable, after_watermark
 from gridwx.plans import analytics, dashboard, gold, quality, silver
 from gridwx.plans.incremental import DEMAND, GENERATION, WEATHER, full_build, midpoint_stamp, two_loads, upsert_readings
-from gridwx.plans.refresh import build_gold, daily_refresh
+from gridwx.plans.refresh import build_gold, daily_refresh, publish_if_clean
 from gridwx.session import apply_settings, run_folder
 from gridwx.sources import extract, landing
 from gridwx.sources import raw_documents as raw
@@ -67,12 +67,6 @@ def fact(spark: SparkSession, root: str) -> DataFrame:
                                     silver_generation(spark, root), t.weather_sites, t.grid_areas)
 
 
-@job
-def calendar(spark: SparkSession, root: str) -> DataFrame:
-    """The calendar dimension over the silver demand span."""
-    return gold.dim_date(silver_demand(spark, root))
-
-
 @job
 def valid_documents(spark: SparkSession, root: str) -> DataFrame:
     """Landed raw documents that pass envelope validation."""
@@ -155,8 +149,8 @@ def _gold_tables(spark: SparkSession, root: str, folder: str, tables: dict[str,
 
 @job
 def quality_gate(spark: SparkSession, root: str) -> DataFrame:
-    """The sixteen rules over silver and gold; the report is written, and the gate's
-    outcome decides whether anything downstream may be written."""
+    """The sixteen rules over silver and gold; the report is written, and gold is
+    published only if no error rule fails."""
     folder = run_folder(spark, "quality")
     s = materialized_silver(spark, root, os.path.join(folder, "silver"))
     tables = _gold_tables(spark, root, os.path.join(folder, "gold"), s)
@@ -165,7 +159,9 @@ def quality_gate(spark: SparkSession, root: str) -> DataFrame:
         silver_weather=s["silver_weather"], dim_date=tables["dim_date"],
         dim_technology=tables["dim_technology"], fact_demand_weather=tables["fact_demand_weather"],
         fact_generation=tables["fact_generation"])
-    return _written(report, os.path.join(folder, "report"))
+    report = _written(report, os.path.join(folder, "report"))
+    publish_if_clean(spark, report, tables, os.path.join(folder, "export"))
+    return report
 
 
 @job
@@ -201,7 +197,7 @@ def daily_refresh_run(spark: SparkSession, root: str) -> DataFrame:
 @job
 def daily_detail(spark: SparkSession, root: str, area: str = NATIONAL_AREA, start=None, end=None) -> DataFrame:
     """Daily dashboard rows of one area and period (default: its whole history)."""
-    return dashboard.daily_detail(fact(spark, root), calendar(spark, root), area, start, end)
+    return dashboard.daily_detail(fact(spark, root), area, start, end)
 
 
 @job
@@ -231,8 +227,7 @@ def monthly_renewable_share(spark: SparkSession, root: str, area: str = NATIONAL
                             start=None, end=None) -> DataFrame:
     """Renewable percentage per month of one area and period."""
     f = dashboard.filter_period(fact(spark, root).where(F.col("area_code") == F.lit(area)), "day", start, end)
-    f = f.join(calendar(spark, root).select("day"), "day", "left_semi")
-    return dashboard.monthly_share(f).orderBy("month")
+    return dashboard.monthly_share(f.where(F.col("day").isNotNull())).orderBy("month")
 
 
 @job
@@ -248,7 +243,7 @@ def export_daily_csv(spark: SparkSession, root: str, area: str = NATIONAL_AREA,
 @job
 def area_daily_detail(spark: SparkSession, root: str) -> DataFrame:
     """Daily dashboard rows of every area, trailing mean per area."""
-    return dashboard.area_daily_detail(fact(spark, root), calendar(spark, root))
+    return dashboard.area_daily_detail(fact(spark, root))
 
 
 @job
@@ -276,7 +271,7 @@ def binned_temperature_response(spark: SparkSession, root: str, width: float = 0
     curve is fitted on the bins weighted by their counts."""
     t = Landed(spark, root)
     lookup = gold.site_areas(t.weather_sites, t.grid_areas)
-    temps = silver_weather(spark, root).join(F.broadcast(lookup), "site_code").groupBy("area_code", "day").agg(
+    temps = silver_weather(spark, root).join(lookup, "site_code").groupBy("area_code", "day").agg(
         F.avg("temp_mean_c").alias("temp_mean_c"))
     detail = area_daily_detail(spark, root).drop("temp_mean_c").join(temps, ["area_code", "day"], "inner")
     pts = detail.where(F.col("temp_mean_c").isNotNull() & F.col("demand_gwh").isNotNull())
@@ -564,7 +559,7 @@ def area_monthly_degree_days(spark: SparkSession, root: str) -> DataFrame:
 @job
 def weekday_demand_profile(spark: SparkSession, root: str) -> DataFrame:
     """Mean daily demand per area and ISO weekday."""
-    return analytics.weekday_demand_profile(fact(spark, root), calendar(spark, root))
+    return analytics.weekday_demand_profile(fact(spark, root))
 
 
 @job

@@ -48,6 +48,16 @@ def build_gold(spark: SparkSession, demand: DataFrame, generation: DataFrame, we
     return run_concurrently({name: writer(name, df) for name, df in built.items()})
 
 
+def publish_if_clean(spark: SparkSession, report: DataFrame, tables: dict[str, DataFrame], folder: str) -> bool:
+    """Export the gold tables to ``folder`` unless an error rule failed; returns whether they were."""
+    try:
+        quality.gate(report)
+    except QualityGateError:
+        return False
+    export_tables(spark, tables, folder)
+    return True
+
+
 def daily_refresh(spark: SparkSession, docs: DataFrame, sites: DataFrame, areas: DataFrame,
                   state: str) -> tuple[DataFrame, DataFrame, bool]:
     """Run the daily job over ``docs`` with its state below ``state``.
@@ -69,11 +79,5 @@ def daily_refresh(spark: SparkSession, docs: DataFrame, sites: DataFrame, areas:
     report_path = os.path.join(state, "quality")
     report.write.mode("overwrite").parquet(report_path)
     report = spark.read.parquet(report_path)
-    exported = True
-    try:
-        quality.gate(report)
-    except QualityGateError:
-        exported = False
-    if exported:
-        export_tables(spark, tables, os.path.join(state, "export"))
+    exported = publish_if_clean(spark, report, tables, os.path.join(state, "export"))
     return tables["fact_demand_weather"], report, exported

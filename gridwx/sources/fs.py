@@ -28,6 +28,12 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made in this run."""
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create (or replace) a small marker file."""
     fs, p = _fs_path(spark, path)

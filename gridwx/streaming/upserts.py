@@ -3,8 +3,8 @@
 Both jobs read a folder of landed Parquet files as a stream and merge each micro-batch
 into a month-partitioned silver table with ``foreachBatch``. The merge is "newer wins"
 on the version columns, so late or out-of-order rows never replace newer ones and a
-replayed micro-batch changes nothing. Progress is kept in the stream's checkpoint; each
-micro-batch is staged under its epoch id, so a restart finishes a half-written merge.
+replayed micro-batch changes nothing. Progress is kept in the stream's checkpoint alone;
+the table skips no batch, so a stream with a new checkpoint can go on with an existing table.
 
 There is deliberately no event-time watermark with ``dropDuplicates``: that keeps the
 first row per key and would discard late corrections.
@@ -54,7 +54,7 @@ def stream_documents_to_demand(spark: SparkSession, source: str, state: str, max
          .write.mode("overwrite").parquet(os.path.join(quarantine, f"epoch={epoch}")))
         rows = raw.demand_rows(parsed.where(F.col("reason").isNull()).drop("reason"))
         latest = latest_by_key(rows, silver.DEMAND_KEYS, ["extracted_at", "doc_id", "pos"])
-        table.upsert(latest, how="newer", run_id=f"epoch-{epoch:012d}")
+        table.upsert(latest, how="newer")
 
     table.resume()
     return _run(spark, stream, handle, os.path.join(state, "checkpoint"), once), table
@@ -75,7 +75,7 @@ def stream_readings_to_demand(spark: SparkSession, source: str, state: str, max_
     stream = reader.parquet(source)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        table.upsert(silver.demand_from_readings(batch), how="newer", run_id=f"epoch-{epoch:012d}")
+        table.upsert(silver.demand_from_readings(batch), how="newer")
 
     table.resume()
     return _run(spark, stream, handle, os.path.join(state, "checkpoint"), once), table

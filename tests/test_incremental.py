@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridwx.plans import jobs, silver
 from gridwx.plans.incremental import DEMAND, GENERATION, WEATHER, full_build, incremental_load
-from gridwx.plans.refresh import daily_refresh
+from gridwx.plans.refresh import daily_refresh, publish_if_clean
 from gridwx.session import run_folder
 from gridwx.sources import fs, landing
 from gridwx.sources.tables import Landed
@@ -109,6 +109,30 @@ def test_reading_stream_absorbs_out_of_order_rows(spark, small_dir):
     assert_same_rows(streamed, jobs.latest_demand_readings(spark, small_dir).toPandas())
 
 
+def test_new_stream_checkpoint_goes_on_with_the_table(spark, small_dir):
+    state = run_folder(spark, "stream-new-checkpoint")
+    src = os.path.join(state, "input")
+    _split_files(spark, os.path.join(small_dir, "demand_readings.parquet"), src, "reading_id", 2)
+    first, *others = sorted(os.listdir(src))
+    stream_readings_to_demand(spark, src, state, file_glob=first)
+    os.rename(os.path.join(state, "checkpoint"), os.path.join(state, "earlier-checkpoint"))
+    for name in others:
+        _, table = stream_readings_to_demand(spark, src, state, file_glob=name)
+    streamed = demand_table(table, silver.DEMAND_COLUMNS + ["reading_id"]).toPandas()
+    assert_same_rows(streamed, jobs.latest_demand_readings(spark, small_dir).toPandas())
+    assert fs.list_dirs(spark, os.path.join(table.path, "_staging")) == []
+
+
+def test_gold_is_published_only_when_no_error_rule_fails(spark):
+    folder = run_folder(spark, "gate")
+    tables = {"dim_date": spark.range(3)}
+    for severity, status, published in (("error", "fail", False), ("warn", "warn", True)):
+        report = spark.createDataFrame([("t", "c", 1, severity, status)],
+                                       "table_name string, check_name string, failures bigint, severity string, status string")
+        out = os.path.join(folder, status)
+        assert publish_if_clean(spark, report, tables, out) == published == fs.exists(spark, os.path.join(out, "dim_date"))
+
+
 def test_csv_round_trip(spark, small_dir):
     rows = jobs.daily_detail(spark, small_dir)
     back = jobs.export_daily_csv(spark, small_dir)

@@ -14,6 +14,10 @@ def test_area_filter_reaches_the_readings_scan(spark, small_dir):
     assert "PushedFilters: [IsNotNull(area_code), EqualTo(area_code,GA-NAT-0000)]" in text
 
 
+def test_daily_detail_reads_demand_once(spark, small_dir):
+    assert plan_text(jobs.area_daily_detail(spark, small_dir)).count("demand_mwh:double") == 1
+
+
 def test_latest_readings_prune_columns_and_combine_before_the_shuffle(spark, small_dir):
     text = plan_text(jobs.latest_demand_readings(spark, small_dir).select("area_code", "day", "demand_mwh"))
     assert "partial_max" in text

@@ -123,7 +123,7 @@ def test_technology_ids(state):
 
 
 def test_daily_detail_and_kpis(state):
-    detail = dashboard.daily_detail(state["fact"], state["calendar"], NAT).orderBy("day")
+    detail = dashboard.daily_detail(state["fact"], NAT).orderBy("day")
     assert [r.mean_7d for r in detail.collect()] == [700, 650, 620, 640]
     k = dashboard.kpis(detail).collect()
     assert len(k) == 1
@@ -135,7 +135,7 @@ def test_daily_detail_and_kpis(state):
 
 
 def test_empty_period_has_no_kpi_row(state):
-    detail = dashboard.daily_detail(state["fact"], state["calendar"], NAT, "2030-01-01", "2030-01-31")
+    detail = dashboard.daily_detail(state["fact"], NAT, "2030-01-01", "2030-01-31")
     assert dashboard.kpis(detail).count() == 0
 
 
