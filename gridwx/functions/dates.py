@@ -16,19 +16,26 @@ DAY_NAMES = ["Lunes", "Martes", "Miércoles", "Jueves", "Viernes", "Sábado", "D
 WINTER, SPRING, SUMMER, AUTUMN = "Invierno", "Primavera", "Verano", "Otoño"
 # Day-type labels: weekend, and every other day (holidays are not distinguished).
 WEEKEND_LABEL, WEEKDAY_LABEL = "Fin de semana", "Laborable"
+# Texts that begin with a year, month and day.
+FULL_DATE = r"^\d{4}-\d{2}-\d{2}"
 
 
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def strict_date(col: Column | str) -> Column:
+    """The date that a text states in full; a year or a year and month alone give NULL."""
+    return F.when(_c(col).rlike(FULL_DATE), _c(col).try_cast("date"))
+
+
 def local_day(col: Column | str) -> Column:
     """The business day written in a local ISO timestamp's first ten characters.
 
     ``2025-03-28T00:00:00+01:00`` is 2025-03-28; going through a UTC instant would move
     it to the day before. Text that is not a date gives NULL.
     """
-    return F.substring(_c(col), 1, 10).try_cast("date")
+    return strict_date(F.substring(_c(col), 1, 10))
 
 
 def week_start(col: Column | str) -> Column:

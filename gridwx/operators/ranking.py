@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+NOISE = 6  # decimals of a total that count; sums in another order differ beyond them
 
 
 def category_totals(df: DataFrame, by: Sequence[str], cat: str, value: str, out: str = "total") -> DataFrame:
@@ -20,7 +21,7 @@ def top_n(totals: DataFrame, by: Sequence[str], cat: str, total: str, n: int, ra
     ``rank`` is 1 for the largest. Per group this is a window with a rank limit, which
     Spark evaluates with a partial group limit before the shuffle.
     """
-    w = Window.partitionBy(*by).orderBy(F.col(total).desc(), F.col(cat).asc())
+    w = Window.partitionBy(*by).orderBy(F.round(total, NOISE).desc(), F.col(cat).asc())
     return totals.withColumn(rank, F.row_number().over(w)).where(F.col(rank) <= n)
 
 
@@ -31,7 +32,7 @@ def top_n_with_other(
     """Keep the ``n`` largest categories per group by their total over all periods (NULL
     as 0, ties to the category first in code-point order); the rest become ``other``.
     Returns one row per (group, period, label) with the summed ``value`` and a 0-based
-    ``rank`` (``other`` takes ``n``).
+    ``rank`` (``other`` takes ``n``). A category that is itself named ``other`` joins the rest.
 
     Rows are first reduced to one per (group, period, category) by an aggregate with a
     map-side combine, so a hot group ships sums, not rows. Those sums (bounded by periods
@@ -42,14 +43,15 @@ def top_n_with_other(
     per_period = df.groupBy(*by, period, cat).agg(F.sum(value).alias("_v"))
     per_period = per_period.repartition(*by) if by else per_period.coalesce(1)
     totals = Window.partitionBy(*by, cat)
-    order = Window.partitionBy(*by).orderBy(F.col("_total").desc(), F.col(cat).asc())
+    order = Window.partitionBy(*by).orderBy(F.round("_total", NOISE).desc(), F.col(cat).asc())
     ranked = (per_period
               .withColumn("_total", F.sum(F.coalesce(F.col("_v"), F.lit(0.0))).over(totals))
               .withColumn("_pos", F.dense_rank().over(order) - 1))
+    named = (F.col("_pos") < n) & ~F.col(cat).eqNullSafe(F.lit(other))
     labelled = ranked.select(
         *by, period, "_v",
-        F.when(F.col("_pos") < n, F.col(cat)).otherwise(F.lit(other)).alias(label),
-        F.least(F.col("_pos"), F.lit(n)).cast("int").alias(rank),
+        F.when(named, F.col(cat)).otherwise(F.lit(other)).alias(label),
+        F.when(named, F.col("_pos")).otherwise(F.lit(n)).cast("int").alias(rank),
     )
     return labelled.groupBy(*by, period, label, rank).agg(F.sum("_v").alias(value))
 

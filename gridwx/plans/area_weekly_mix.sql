@@ -8,8 +8,8 @@ WITH totals AS (
 ),
 labelled AS (
     SELECT g.area_code, CAST(date_trunc('week', g.day) AS DATE) AS week,
-           CASE WHEN t.pos < 7 THEN g.technology ELSE 'Resto' END AS label,
-           CAST(least(t.pos, 7) AS INTEGER) AS rank, g.generation_mwh
+           CASE WHEN t.pos < 7 AND g.technology <> 'Resto' THEN g.technology ELSE 'Resto' END AS label,
+           CAST(CASE WHEN t.pos < 7 AND g.technology <> 'Resto' THEN t.pos ELSE 7 END AS INTEGER) AS rank, g.generation_mwh
     FROM silver_generation g JOIN totals t ON t.area_code = g.area_code AND t.technology = g.technology
 ),
 weekly AS (

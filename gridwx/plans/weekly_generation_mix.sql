@@ -8,8 +8,8 @@ totals AS (
 ),
 weekly AS (
     SELECT CAST(date_trunc('week', g.day) AS DATE) AS week,
-           CASE WHEN t.pos < 7 THEN g.technology ELSE 'Resto' END AS label,
-           CAST(least(t.pos, 7) AS INTEGER) AS rank, sum(g.generation_mwh) / 1000.0 AS gwh
+           CASE WHEN t.pos < 7 AND g.technology <> 'Resto' THEN g.technology ELSE 'Resto' END AS label,
+           CAST(CASE WHEN t.pos < 7 AND g.technology <> 'Resto' THEN t.pos ELSE 7 END AS INTEGER) AS rank, sum(g.generation_mwh) / 1000.0 AS gwh
     FROM g JOIN totals t ON t.technology = g.technology GROUP BY ALL
 )
 SELECT week, label, gwh, rank,

@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridwx.functions.dates import local_day
+from gridwx.functions.dates import FULL_DATE, local_day, strict_date
 from gridwx.functions.numeric import lenient_double
 from gridwx.functions.text import is_total_series
 
 SOURCES = ("grid_demand", "grid_generation", "weather_daily")
 
-ENVELOPE = "extracted_at string, source string, payload string"
+ENVELOPES = "array<struct<extracted_at:string,source:string,payload:string>>"
 DEMAND_PAYLOAD = "included array<struct<attributes:struct<values:array<struct<value:string,datetime:string>>>>>"
 GENERATION_PAYLOAD = (
     "included array<struct<attributes:struct<title:string,type:string,"
@@ -31,19 +31,23 @@ WEATHER_PAYLOAD = (
 
 def parse_envelopes(docs: DataFrame) -> DataFrame:
     """doc_id, source_file, area_code, month, source, extracted_at, payload and a reason
-    (NULL when the document is valid)."""
-    env = F.from_json(F.col("body"), ENVELOPE)
+    (NULL when the document is valid). A body is one JSON object and nothing else."""
+    # Text after the object spoils the array around it, and a second object lengthens it.
+    bodies = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), ENVELOPES)
     parts = F.split(F.col("source_file"), "/")
     file_name = F.element_at(parts, -1)
     parsed = docs.select(
         "doc_id", "source_file",
         F.try_element_at(parts, F.lit(3)).alias("area_code"),
         F.regexp_extract(file_name, r"^(\d{4}-\d{2})\.json$", 1).alias("month"),
-        env.alias("_env"),
+        bodies.alias("_envs"),
+    ).select(
+        "doc_id", "source_file", "area_code", "month",
+        F.when(F.size("_envs") == 1, F.get("_envs", F.lit(0))).alias("_env"),
     ).select(
         "doc_id", "source_file", "area_code", "month",
         F.col("_env.source").alias("source"),
-        F.col("_env.extracted_at").try_cast("timestamp").alias("extracted_at"),
+        F.when(F.col("_env.extracted_at").rlike(FULL_DATE), F.col("_env.extracted_at").try_cast("timestamp")).alias("extracted_at"),
         F.col("_env.payload").alias("payload"),
         F.col("_env.extracted_at").alias("_stamp_text"),
         F.col("_env").isNull().alias("_unparsed"),
@@ -124,7 +128,7 @@ def generation_rows(valid: DataFrame) -> DataFrame:
         lenient_double(F.col("v.value")).alias("generation_mwh"),
         lenient_double(F.col("v.percentage")).alias("mix_share"),
         "extracted_at", "doc_id",
-        (F.col("spos") * F.lit(1_000_000) + F.col("vpos")).alias("pos"),
+        F.struct("spos", "vpos").alias("pos"),
     ).where(F.col("day").isNotNull())
 
 
@@ -149,11 +153,11 @@ def weather_rows(valid: DataFrame) -> DataFrame:
     )
     return z.select(
         "site_code",
-        F.col("z.time").try_cast("date").alias("day"),
+        strict_date("z.time").alias("day"),
         lenient_double(F.col("z.temperature_2m_max")).alias("temp_max_c"),
         lenient_double(F.col("z.temperature_2m_min")).alias("temp_min_c"),
         lenient_double(F.col("z.temperature_2m_mean")).alias("temp_mean_c"),
         lenient_double(F.col("z.precipitation_sum")).alias("precipitation_mm"),
         "extracted_at", "doc_id",
-        (F.col("spos") * F.lit(1_000_000) + F.col("tpos")).alias("pos"),
+        F.struct("spos", "tpos").alias("pos"),
     ).where(F.col("day").isNotNull() & F.col("site_code").isNotNull())

@@ -93,6 +93,14 @@ def test_top_n_with_other_ties_and_totals(spark):
     assert sum(v for _, v in out.values()) == sum(v for _, v in rows)
 
 
+def test_category_named_like_the_rest_joins_it(spark):
+    rows = [("Resto", 50.0), ("A", 0.1), ("A", 0.2), ("B", 0.3), ("C", 0.1), ("D", 9.0)]
+    df = spark.createDataFrame([(d("2025-01-06"), t, v) for t, v in rows], "week date, tech string, v double")
+    out = {r.label: (r.rank, round(r.v, 9)) for r in top_n_with_other(df, [], "week", "tech", "v", 3).collect()}
+    # A and B tie at 0.3, although the sum for A is larger in its last bit.
+    assert out == {"D": (1, 9.0), "A": (2, 0.3), "Resto": (3, 50.4)}
+
+
 def test_range_check(spark):
     df = spark.createDataFrame([(0.0,), (-20.0,), (50.0,), (50.1,), (None,), (1.0,)], "x double")
     assert sorted(r.x for r in check_range(df, "x", lo=-20.0, hi=50.0).collect()) == [50.1]

@@ -81,6 +81,19 @@ def test_quarantine_names_the_reason(spark, odd_dir):
     assert valid.count() + len(spark.read.parquet(paths["quarantine"]).collect()) == total
 
 
+def test_documents_and_dates_are_read_strictly(spark):
+    stamp = "2025-03-01T05:00:00+00:00"
+    values = [{"value": 1, "datetime": "2025-03-01T00:00:00+01:00"}, {"value": 2, "datetime": "2025-03"}]
+    body = lambda at: json.dumps({"extracted_at": at, "source": "grid_demand",
+                                  "payload": {"included": [{"attributes": {"values": values}}]}})
+    bodies = [body(stamp), body(stamp) + " garbage", body(stamp) + "," + body(stamp), body("12:30"), body("2025"), f"[{body(stamp)}]", "", None]
+    docs = spark.createDataFrame([(i, "raw/grid_demand/A/2025-03.json", b) for i, b in enumerate(bodies)],
+                                 "doc_id bigint, source_file string, body string")
+    valid = raw.valid_documents(docs)
+    assert [r.doc_id for r in valid.collect()] == [0]
+    assert [(str(r.day), r.demand_mwh) for r in raw.demand_rows(valid).collect()] == [("2025-03-01", 1.0)]
+
+
 def test_views_answer_parameterised_sql(spark, small_dir):
     from gridwx.sources.export import run_sql
 
