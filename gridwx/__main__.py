@@ -2,7 +2,10 @@
 
     python -m gridwx daily --landed /data/landed --state /data/state
     python -m gridwx query daily_detail --landed /data/landed --out /data/out/daily --format csv
+    python -m gridwx query period_kpis --state /data/state --start 2025-01-01 --end 2025-03-31
     python -m gridwx list
+
+With ``--state`` a dashboard query reads the gold tables that the daily job keeps there.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ import argparse
 import inspect
 import sys
 
-from gridwx.plans import jobs
+from gridwx.plans import jobs, stored
 
 
 def _queries() -> dict:
@@ -28,7 +31,11 @@ def main(argv: list[str] | None = None) -> int:
     daily.add_argument("--state", required=True, help="folder holding raw, silver, gold, quality and export")
     query = sub.add_parser("query", help="run one query and write its result")
     query.add_argument("name")
-    query.add_argument("--landed", required=True)
+    where = query.add_mutually_exclusive_group(required=True)
+    where.add_argument("--landed", help="folder with the landed tables")
+    where.add_argument("--state", help="state folder of the daily job (dashboard queries)")
+    for option in ("area", "start", "end"):
+        query.add_argument(f"--{option}", help="for queries of one area or period")
     query.add_argument("--out", help="output folder (default: print the first rows)")
     query.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     sub.add_parser("list", help="list the queries")
@@ -51,11 +58,12 @@ def main(argv: list[str] | None = None) -> int:
             print(f"{r.table_name}.{r.check_name}: {r.status} ({r.failures})")
         print("exported" if exported else "not exported: an error rule failed")
         return 0 if exported else 1
-    queries = _queries()
+    queries = stored.QUERIES if args.state else _queries()
     if args.name not in queries:
         print(f"unknown query {args.name}; see 'python -m gridwx list'", file=sys.stderr)
         return 2
-    df = queries[args.name](spark, args.landed)
+    chosen = {k: v for k in ("area", "start", "end") if (v := getattr(args, k)) is not None}
+    df = queries[args.name](spark, args.state or args.landed, **chosen)
     if args.out:
         writer = df.write.mode("overwrite")
         if args.format == "csv":

@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcast and null-safe key conditions."""
+"""Join helpers: salted products and null-safe key conditions."""
 
 from __future__ import annotations
 
@@ -7,37 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 200_000
 
-
-def fits(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only if it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap when the side is
-    large; a larger side is returned unmarked and joins by shuffle (AQE may still
-    convert it at run time from measured sizes).
-    """
-    return F.broadcast(df) if fits(df, max_rows) else df
-
-
-def fan_out_join(left: DataFrame, right: DataFrame, key: str, salts: int = 256,
-                 max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def fan_out_join(left: DataFrame, right: DataFrame, key: str, salts: int = 32) -> DataFrame:
     """Join on a low-cardinality ``key`` where every left row meets every right row of
     its key (the result is that product, as the caller needs).
 
-    The smaller side is broadcast when its size is checked to be small. Otherwise each
-    right row gets a salt and each left row is repeated once per salt, so one key's
-    product is spread over ``salts`` tasks instead of landing in one.
+    Each right row gets a salt and each left row is repeated once per salt, so one key's
+    product is spread over ``salts`` tasks when Spark joins by shuffle. A side that Spark
+    knows to be small is broadcast as usual.
     """
-    if fits(right, max_rows):
-        return left.join(F.broadcast(right), key, "inner")
-    if fits(left, max_rows):
-        return F.broadcast(left).join(right, key, "inner")
     salted_right = right.withColumn("_salt", F.pmod(F.xxhash64(*right.columns), F.lit(salts)))
     salted_left = left.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted_left.join(salted_right, [key, "_salt"], "inner").drop("_salt")

@@ -13,7 +13,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridwx.operators.joins import sized_broadcast
 
 
 def check_unique(df: DataFrame, cols: Sequence[str], skip_nulls: bool = True) -> DataFrame:
@@ -52,9 +51,7 @@ def check_accepted_values(df: DataFrame, col: str, values: Sequence[str]) -> Dat
 def check_relationship(child: DataFrame, col: str, parent: DataFrame, field: str) -> DataFrame:
     """Child rows whose non-NULL ``col`` has no parent ``field``; NULL passes."""
     keys = parent.select(F.col(field).alias("_parent_key")).distinct()
-    return child.where(F.col(col).isNotNull()).join(
-        sized_broadcast(keys), F.col(col) == F.col("_parent_key"), "left_anti"
-    )
+    return child.where(F.col(col).isNotNull()).join(keys, F.col(col) == F.col("_parent_key"), "left_anti")
 
 
 @dataclass(frozen=True)

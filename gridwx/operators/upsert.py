@@ -113,7 +113,8 @@ class MonthTable:
 
     def write_full(self, df: DataFrame) -> DataFrame:
         """Replace the whole table."""
-        (with_month(df).write.mode("overwrite").option("partitionOverwriteMode", "static")
+        # Months are gathered for few files each; Spark still splits large ones.
+        (with_month(df).hint("rebalance", F.col(PARTITION)).write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy(PARTITION).parquet(self.path))
         fs.write_marker(self.spark, f"{self.path}/{TABLE_MARK}", with_month(df).schema.json())
         return self.read()

@@ -41,6 +41,21 @@ def filter_period(df: DataFrame, date: str, start: dt.date | str | None, end: dt
     return df
 
 
+def readings_in_period(readings: DataFrame, text: str, start: dt.date | str | None,
+                       end: dt.date | str | None) -> DataFrame:
+    """Readings whose ISO ``text`` begins with a day from start to end, both inclusive.
+
+    Such texts sort like their days, so the bounds are plain comparisons that Parquet
+    uses to skip row groups.
+    """
+    if start is not None:
+        readings = readings.where(F.col(text) >= F.lit(str(start)[:10]))
+    if end is not None:
+        after = dt.date.fromisoformat(str(end)[:10]) + dt.timedelta(days=1)
+        readings = readings.where(F.col(text) < F.lit(after.isoformat()))
+    return readings
+
+
 def detail_rows(fact: DataFrame, by: Sequence[str]) -> DataFrame:
     """Fact days in GWh with their calendar labels, the day type and a trailing seven-row
     mean computed within each series of ``by``. The labels follow from the day, so no

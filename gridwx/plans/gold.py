@@ -1,8 +1,8 @@
 """Gold star schema: calendar and technology dimensions, generation and daily facts.
 
 Gold is rebuilt from silver on every run. Dimensions are small by construction (one row
-per calendar day, one per technology spelling and type) and are broadcast when their
-size is checked to be small; facts are keyed by (area_code, day).
+per calendar day, one per technology spelling and type), so Spark broadcasts them from
+their file sizes; facts are keyed by (area_code, day).
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from gridwx.functions.dates import calendar_columns
 from gridwx.functions.numeric import cooling_degree_days, rounded_percent, heating_degree_days
 from gridwx.functions.text import md5_id
-from gridwx.operators.joins import sized_broadcast
 from gridwx.operators.measures import generation_rollup, weather_rollup
 from gridwx.operators.spine import date_spine
 
@@ -49,19 +48,25 @@ def fact_generation(silver_generation: DataFrame) -> DataFrame:
         "area_code", "day", md5_id("technology").alias("technology_id"), "generation_mwh", "mix_share")
 
 
-def site_areas(sites: DataFrame, areas: DataFrame) -> DataFrame:
-    """site_code -> area_code through the matching area id; sites without an area drop out."""
-    a = areas.select(F.col("area_id").alias("_aid"), "area_code")
-    s = sites.select("site_code", "area_id")
-    return s.join(sized_broadcast(a), s["area_id"] == a["_aid"], "inner").select("site_code", "area_code")
+def with_area(rows: DataFrame, sites: DataFrame, areas: DataFrame) -> DataFrame:
+    """Add the ``area_code`` of each row's ``site_code``; sites without an area drop out.
+
+    Sites and areas join one after the other, so Spark knows each one's size from its files.
+    """
+    located = rows.join(sites.select("site_code", "area_id"), "site_code", "inner")
+    return located.join(areas.select("area_id", "area_code"), "area_id", "inner").drop("area_id")
+
+
+def of_area(weather_readings: DataFrame, sites: DataFrame, areas: DataFrame, area: str) -> DataFrame:
+    """Only the readings of one area's sites."""
+    chosen = sites.join(areas.where(F.col("area_code") == F.lit(area)), "area_id", "left_semi")
+    return weather_readings.join(chosen, "site_code", "left_semi")
 
 
 def area_daily_weather(silver_weather: DataFrame, sites: DataFrame, areas: DataFrame,
                        count: str | None = "site_count") -> DataFrame:
     """Weather per (area_code, day) rolled up from the area's sites."""
-    lookup = sized_broadcast(site_areas(sites, areas))
-    joined = silver_weather.join(lookup, "site_code", "inner")
-    return weather_rollup(joined, ["area_code", "day"], count)
+    return weather_rollup(with_area(silver_weather, sites, areas), ["area_code", "day"], count)
 
 
 def area_daily_generation(silver_generation: DataFrame) -> DataFrame:

@@ -16,8 +16,8 @@ from gridwx.operators.loess import binned_loess
 from gridwx.operators.upsert import MonthTable, after_watermark
 from gridwx.plans import analytics, dashboard, gold, quality, silver
 from gridwx.plans.incremental import DEMAND, GENERATION, WEATHER, full_build, midpoint_stamp, two_loads, upsert_readings
-from gridwx.plans.refresh import build_gold, daily_refresh, publish_if_clean
-from gridwx.session import apply_settings, run_folder
+from gridwx.plans.refresh import build_gold, daily_refresh, gold_tables, publish_if_clean, replace_gold
+from gridwx.session import apply_settings, checkpoint_root, run_folder
 from gridwx.sources import extract, landing
 from gridwx.sources import raw_documents as raw
 from gridwx.sources.export import export_csv, export_tables, read_csv, register_views, view_row_counts
@@ -42,15 +42,17 @@ def job(fn):
 # ---- shared inputs ---------------------------------------------------------------------
 
 @job
-def silver_demand(spark: SparkSession, root: str) -> DataFrame:
-    """Silver demand from the landed readings."""
-    return silver.demand_from_readings(Landed(spark, root).demand_readings)
+def silver_demand(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Silver demand from the landed readings of a period."""
+    readings = dashboard.readings_in_period(Landed(spark, root).demand_readings, "reading_time", start, end)
+    return silver.demand_from_readings(readings)
 
 
 @job
-def silver_generation(spark: SparkSession, root: str) -> DataFrame:
-    """Silver generation from the landed readings."""
-    return silver.generation_from_readings(Landed(spark, root).generation_readings)
+def silver_generation(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Silver generation from the landed readings of a period."""
+    readings = dashboard.readings_in_period(Landed(spark, root).generation_readings, "reading_time", start, end)
+    return silver.generation_from_readings(readings)
 
 
 @job
@@ -60,11 +62,19 @@ def silver_weather(spark: SparkSession, root: str) -> DataFrame:
 
 
 @job
-def fact(spark: SparkSession, root: str) -> DataFrame:
-    """The daily demand, weather, degree-day and renewable-share fact per area."""
+def fact(spark: SparkSession, root: str, area: str | None = None, start=None, end=None) -> DataFrame:
+    """The daily demand, weather, degree-day and renewable-share fact per area.
+
+    With an area or a period, only its readings are deduplicated and joined.
+    """
     t = Landed(spark, root)
-    return gold.fact_demand_weather(silver_demand(spark, root), silver_weather(spark, root),
-                                    silver_generation(spark, root), t.weather_sites, t.grid_areas)
+    weather = t.weather_readings
+    if area is not None:
+        weather = gold.of_area(weather, t.weather_sites, t.grid_areas, area)
+    rows = gold.fact_demand_weather(silver_demand(spark, root, start, end), silver.weather_from_readings(weather),
+                                    silver_generation(spark, root, start, end), t.weather_sites, t.grid_areas)
+    rows = dashboard.filter_period(rows, "day", start, end)
+    return rows if area is None else rows.where(F.col("area_code") == F.lit(area))
 
 
 @job
@@ -100,30 +110,33 @@ def latest_weather_readings(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- gold --------------------------------------------------------------------------------
 
+def _gold_folder(spark: SparkSession) -> str:
+    """Where gold tables are kept unless a job is told otherwise."""
+    return os.path.join(checkpoint_root(spark), "gold")
+
+
 @job
-def build_dim_date(spark: SparkSession, root: str) -> DataFrame:
-    """Replace the calendar dimension and return it."""
-    return _written(gold.dim_date(silver_demand(spark, root)), os.path.join(run_folder(spark, "gold"), "dim_date"))
+def build_dim_date(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Replace the calendar dimension below ``folder`` and return it."""
+    return replace_gold("dim_date", gold.dim_date(silver_demand(spark, root)), folder or _gold_folder(spark))
 
 
 @job
-def build_dim_technology(spark: SparkSession, root: str) -> DataFrame:
-    """Replace the technology dimension and return it."""
-    return _written(gold.dim_technology(silver_generation(spark, root)),
-                    os.path.join(run_folder(spark, "gold"), "dim_technology"))
+def build_dim_technology(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Replace the technology dimension below ``folder`` and return it."""
+    return replace_gold("dim_technology", gold.dim_technology(silver_generation(spark, root)), folder or _gold_folder(spark))
 
 
 @job
-def build_fact_generation(spark: SparkSession, root: str) -> DataFrame:
-    """Replace the daily generation fact and return it."""
-    return _written(gold.fact_generation(silver_generation(spark, root)),
-                    os.path.join(run_folder(spark, "gold"), "fact_generation"))
+def build_fact_generation(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Replace the daily generation fact below ``folder`` and return it."""
+    return replace_gold("fact_generation", gold.fact_generation(silver_generation(spark, root)), folder or _gold_folder(spark))
 
 
 @job
-def build_fact_demand_weather(spark: SparkSession, root: str) -> DataFrame:
-    """Replace the flagship daily fact and return it."""
-    return _written(fact(spark, root), os.path.join(run_folder(spark, "gold"), "fact_demand_weather"))
+def build_fact_demand_weather(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Replace the flagship daily fact below ``folder`` and return it."""
+    return replace_gold("fact_demand_weather", fact(spark, root), folder or _gold_folder(spark))
 
 
 @job
@@ -140,11 +153,17 @@ def materialized_silver(spark: SparkSession, root: str, folder: str) -> dict[str
         for name, (df, keys) in built.items()})
 
 
-def _gold_tables(spark: SparkSession, root: str, folder: str, tables: dict[str, DataFrame] | None = None):
+def _gold_inputs(spark: SparkSession, root: str, s: dict[str, DataFrame]) -> tuple[DataFrame, ...]:
     t = Landed(spark, root)
-    s = tables or materialized_silver(spark, root, os.path.join(folder, "silver"))
-    return build_gold(spark, s["silver_demand"], s["silver_generation"], s["silver_weather"],
-                      t.weather_sites, t.grid_areas, folder)
+    return s["silver_demand"], s["silver_generation"], s["silver_weather"], t.weather_sites, t.grid_areas
+
+
+def _export_gold(spark: SparkSession, root: str, out: str | None) -> tuple[str, DataFrame]:
+    """Write gold straight to its export; returns the folder and the rows written."""
+    folder = run_folder(spark, "export")
+    s = materialized_silver(spark, root, os.path.join(folder, "silver"))
+    out = out or os.path.join(folder, "tables")
+    return out, export_tables(spark, gold_tables(*_gold_inputs(spark, root, s)), out)
 
 
 @job
@@ -153,7 +172,7 @@ def quality_gate(spark: SparkSession, root: str) -> DataFrame:
     published only if no error rule fails."""
     folder = run_folder(spark, "quality")
     s = materialized_silver(spark, root, os.path.join(folder, "silver"))
-    tables = _gold_tables(spark, root, os.path.join(folder, "gold"), s)
+    tables = build_gold(*_gold_inputs(spark, root, s), os.path.join(folder, "gold"))
     report = quality.report(
         spark, silver_demand=s["silver_demand"], silver_generation=s["silver_generation"],
         silver_weather=s["silver_weather"], dim_date=tables["dim_date"],
@@ -165,22 +184,18 @@ def quality_gate(spark: SparkSession, root: str) -> DataFrame:
 
 
 @job
-def export_gold_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Export every gold table to its own Parquet folder and report the rows written."""
-    folder = run_folder(spark, "export")
-    tables = _gold_tables(spark, root, os.path.join(folder, "gold"))
-    return export_tables(spark, tables, os.path.join(folder, "export"))
+def export_gold_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Export every gold table to its own Parquet folder below ``out``, replacing an earlier
+    export there, and report the rows written."""
+    return _export_gold(spark, root, out)[1]
 
 
 @job
-def register_gold_views(spark: SparkSession, root: str) -> DataFrame:
+def register_gold_views(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Export gold, expose each folder as a view, and list the views with their row
     counts through parameterised SQL over the views."""
-    folder = run_folder(spark, "views")
-    tables = _gold_tables(spark, root, os.path.join(folder, "gold"))
-    export_tables(spark, tables, os.path.join(folder, "export"))
-    names = register_views(spark, os.path.join(folder, "export"))
-    return view_row_counts(spark, names)
+    folder, _ = _export_gold(spark, root, out)
+    return view_row_counts(spark, register_views(spark, folder))
 
 
 @job
@@ -197,7 +212,7 @@ def daily_refresh_run(spark: SparkSession, root: str) -> DataFrame:
 @job
 def daily_detail(spark: SparkSession, root: str, area: str = NATIONAL_AREA, start=None, end=None) -> DataFrame:
     """Daily dashboard rows of one area and period (default: its whole history)."""
-    return dashboard.daily_detail(fact(spark, root), area, start, end)
+    return dashboard.daily_detail(fact(spark, root, area, start, end), area)
 
 
 @job
@@ -217,16 +232,15 @@ def temperature_response_curve(spark: SparkSession, root: str, area: str = NATIO
 def weekly_generation_mix(spark: SparkSession, root: str, area: str = NATIONAL_AREA,
                           start=None, end=None) -> DataFrame:
     """Weekly generation of one area: top seven technologies plus 'Resto', ranked and stacked."""
-    g = dashboard.filter_period(silver_generation(spark, root).where(F.col("area_code") == F.lit(area)),
-                                "day", start, end)
-    return dashboard.weekly_mix(g.drop("area_code"))
+    g = silver_generation(spark, root, start, end).where(F.col("area_code") == F.lit(area))
+    return dashboard.weekly_mix(dashboard.filter_period(g, "day", start, end).drop("area_code"))
 
 
 @job
 def monthly_renewable_share(spark: SparkSession, root: str, area: str = NATIONAL_AREA,
                             start=None, end=None) -> DataFrame:
     """Renewable percentage per month of one area and period."""
-    f = dashboard.filter_period(fact(spark, root).where(F.col("area_code") == F.lit(area)), "day", start, end)
+    f = fact(spark, root, area, start, end)
     return dashboard.monthly_share(f.where(F.col("day").isNotNull())).orderBy("month")
 
 
@@ -270,8 +284,7 @@ def binned_temperature_response(spark: SparkSession, root: str, width: float = 0
     temperatures: site means are left unrounded, binned to ``width`` degrees, and the
     curve is fitted on the bins weighted by their counts."""
     t = Landed(spark, root)
-    lookup = gold.site_areas(t.weather_sites, t.grid_areas)
-    temps = silver_weather(spark, root).join(lookup, "site_code").groupBy("area_code", "day").agg(
+    temps = gold.with_area(silver_weather(spark, root), t.weather_sites, t.grid_areas).groupBy("area_code", "day").agg(
         F.avg("temp_mean_c").alias("temp_mean_c"))
     detail = area_daily_detail(spark, root).drop("temp_mean_c").join(temps, ["area_code", "day"], "inner")
     pts = detail.where(F.col("temp_mean_c").isNotNull() & F.col("demand_gwh").isNotNull())
@@ -429,19 +442,19 @@ def area_date_bounds(spark: SparkSession, root: str) -> DataFrame:
 @job
 def area_period_means(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
     """Mean daily demand and mean temperature per area over a period."""
-    return analytics.area_period_means(fact(spark, root), start, end)
+    return analytics.area_period_means(fact(spark, root, None, start, end), start, end)
 
 
 @job
 def area_renewable_share(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
     """Renewable share per area over a period, as a ratio of sums."""
-    return analytics.area_renewable_share(fact(spark, root), start, end)
+    return analytics.area_renewable_share(fact(spark, root, None, start, end), start, end)
 
 
 @job
 def weekly_technology_totals(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
     """GWh per area, Monday-based week and technology."""
-    return analytics.weekly_technology_totals(silver_generation(spark, root), start, end)
+    return analytics.weekly_technology_totals(silver_generation(spark, root, start, end), start, end)
 
 
 @job

@@ -2,10 +2,11 @@
 
 State lives below one folder:
 
-- ``raw/`` and ``quarantine/``: the landed raw layer and the rejected documents; each
-  run appends only documents not landed before,
+- ``documents/``: the landed raw documents, valid and rejected ones apart; each run
+  appends only documents not landed before,
 - ``silver/<table>``: month-partitioned silver tables, maintained incrementally,
-- ``gold/<table>``: the star schema, replaced on every run,
+- ``gold/<table>``: the star schema; every run switches to a new version, and
+  :mod:`gridwx.plans.stored` queries the current one,
 - ``quality/``: the report of the sixteen rules,
 - ``export/<table>``: the published gold Parquet, written only when no error rule fails.
 
@@ -20,32 +21,41 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from gridwx.operators.quality import QualityGateError
+from gridwx.operators.upsert import PARTITION, with_month
 from gridwx.plans import gold, quality
 from gridwx.plans.incremental import DEMAND, GENERATION, WEATHER, incremental_load
 from gridwx.sources import landing
 from gridwx.sources.export import export_tables
+from gridwx.sources.versions import replace_table
 from gridwx.sources.writes import run_concurrently
 
 GOLD_TABLES = ("dim_date", "dim_technology", "fact_generation", "fact_demand_weather")
 
 
-def build_gold(spark: SparkSession, demand: DataFrame, generation: DataFrame, weather: DataFrame,
-               sites: DataFrame, areas: DataFrame, folder: str) -> dict[str, DataFrame]:
-    """Replace the four gold tables below ``folder`` and return them read back."""
-    built = {
+def gold_tables(demand: DataFrame, generation: DataFrame, weather: DataFrame, sites: DataFrame,
+                areas: DataFrame) -> dict[str, DataFrame]:
+    """The four gold tables by name, from silver."""
+    return {
         "dim_date": gold.dim_date(demand),
         "dim_technology": gold.dim_technology(generation),
         "fact_generation": gold.fact_generation(generation),
         "fact_demand_weather": gold.fact_demand_weather(demand, weather, generation, sites, areas),
     }
-    def writer(name: str, df: DataFrame):
-        def write() -> DataFrame:
-            path = os.path.join(folder, name)
-            df.write.mode("overwrite").parquet(path)
-            return spark.read.parquet(path)
-        return write
 
-    return run_concurrently({name: writer(name, df) for name, df in built.items()})
+
+def replace_gold(name: str, df: DataFrame, folder: str) -> DataFrame:
+    """Replace one gold table below ``folder``, facts partitioned by month, and return it."""
+    path = os.path.join(folder, name)
+    if name.startswith("fact_"):
+        return replace_table(with_month(df), path, PARTITION).drop(PARTITION)
+    return replace_table(df, path)
+
+
+def build_gold(demand: DataFrame, generation: DataFrame, weather: DataFrame, sites: DataFrame,
+               areas: DataFrame, folder: str) -> dict[str, DataFrame]:
+    """Replace the four gold tables below ``folder`` and return them read back."""
+    built = gold_tables(demand, generation, weather, sites, areas)
+    return run_concurrently({name: (lambda name=name, df=df: replace_gold(name, df, folder)) for name, df in built.items()})
 
 
 def publish_if_clean(spark: SparkSession, report: DataFrame, tables: dict[str, DataFrame], folder: str) -> bool:
@@ -71,7 +81,7 @@ def daily_refresh(spark: SparkSession, docs: DataFrame, sites: DataFrame, areas:
     loaded = run_concurrently({spec.name: (lambda spec=spec: incremental_load(spark, valid, spec, silver_folder))
                                for spec in (DEMAND, GENERATION, WEATHER)})
     demand, generation, weather = (loaded[s.name] for s in (DEMAND, GENERATION, WEATHER))
-    tables = build_gold(spark, demand, generation, weather, sites, areas, os.path.join(state, "gold"))
+    tables = build_gold(demand, generation, weather, sites, areas, os.path.join(state, "gold"))
     report = quality.report(
         spark, silver_demand=demand, silver_generation=generation, silver_weather=weather,
         dim_date=tables["dim_date"], dim_technology=tables["dim_technology"],

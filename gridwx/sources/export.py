@@ -6,7 +6,6 @@ import os
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridwx.sources import fs
 from gridwx.sources.writes import run_concurrently
@@ -69,7 +68,3 @@ def export_csv(df: DataFrame, path: str) -> str:
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a CSV written by :func:`export_csv` with its declared schema."""
     return spark.read.option("header", True).option("encoding", "UTF-8").schema(schema).csv(path)
-
-
-def count_rows(df: DataFrame) -> int:
-    return df.agg(F.count(F.lit(1))).first()[0]

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridwx.operators.dedup import latest_by_key
-from gridwx.operators.joins import fan_out_join, sized_broadcast
+from gridwx.operators.joins import fan_out_join
 
 LOOKBACK_DAYS = 7
 GRID_SOURCES = ("grid_demand", "grid_generation")
@@ -86,7 +86,7 @@ def request_plan(runs: DataFrame, areas: DataFrame, sites: DataFrame) -> DataFra
 
     Grid sources target every area; the weather source targets every site, tagged with
     its area. The output is by definition every chunk times every target of its kind;
-    the smaller side is broadcast after a size check, else the product is salted.
+    the product is salted, so no single task holds all requests of one kind.
     """
     spark = runs.sparkSession
     selection = spark.createDataFrame(
@@ -96,7 +96,7 @@ def request_plan(runs: DataFrame, areas: DataFrame, sites: DataFrame) -> DataFra
     grid_targets = areas.select("area_code", F.lit(None).cast("string").alias("site_code"),
                                 F.lit("grid").alias("_kind")).distinct()
     site_area = sites.join(
-        sized_broadcast(areas.select(F.col("area_id").alias("_aid"), F.col("area_code"))),
+        areas.select(F.col("area_id").alias("_aid"), F.col("area_code")),
         F.col("area_id") == F.col("_aid"), "left")
     weather_targets = site_area.select("area_code", "site_code", F.lit("weather").alias("_kind"))
     targets = grid_targets.unionByName(weather_targets)
@@ -167,11 +167,9 @@ def site_month_responses(silver_weather: DataFrame, sites: DataFrame, areas: Dat
 
     A month holds at most 31 days per site, so each list is small.
     """
-    site_info = sites.select("site_code", "area_id", "latitude", "longitude")
-    area_ids = sized_broadcast(areas.select(F.col("area_id").alias("_aid"), "area_code"))
-    located = sized_broadcast(site_info.join(area_ids, F.col("area_id") == F.col("_aid"), "inner")
-                              .drop("_aid", "area_id"))
-    days = silver_weather.join(located, "site_code", "inner").withColumn("month", F.date_format("day", "yyyy-MM"))
+    located = silver_weather.join(sites.select("site_code", "area_id", "latitude", "longitude"), "site_code", "inner")
+    days = (located.join(areas.select("area_id", "area_code"), "area_id", "inner").drop("area_id")
+            .withColumn("month", F.date_format("day", "yyyy-MM")))
     per_month = days.groupBy("area_code", "site_code", "month", "latitude", "longitude").agg(
         F.array_sort(F.collect_list(F.struct(
             "day", "temp_max_c", "temp_min_c", "temp_mean_c", "precipitation_mm"))).alias("_d"))
@@ -239,24 +237,17 @@ def newest_per_file(spec: DataFrame, runs: DataFrame) -> DataFrame:
     return tagged.join(keep, cond, "left_semi").drop("_month")
 
 
-def attach_recorded(spec: DataFrame, recorded: DataFrame) -> DataFrame:
-    """Take each planned request's response from recorded responses (a replay of the
-    services), keyed by source, target and chunk; NULL targets match NULL."""
-    rec = recorded.select(*[F.col(k).alias(f"_r_{k}") for k in REQUEST_KEYS], "response")
-    cond = [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in REQUEST_KEYS]
-    return spec.join(rec, cond, "left").drop(*[f"_r_{k}" for k in REQUEST_KEYS])
-
-
 def land_responses(responses: DataFrame, runs: DataFrame) -> DataFrame:
     """Landed documents for fetched responses: one envelope per (run, source, area, month),
     stamped with the run's instant; weather responses of an area's sites are bundled.
 
-    Returns doc_id, source_file, run_id, extracted_at and body for every envelope, and
-    keeps, per file path, only the newest run's envelope (a re-extraction replaces the
-    month's file).
+    Returns doc_id, source_file, run_id, extracted_at and body for every envelope. Only the
+    newest run of a file counts (a re-extraction replaces the month's file); it is chosen
+    on the keys, before any body is built.
     """
     stamps = distinct_runs(runs).select("run_id", F.col("run_ts").alias("extracted_at"))
-    r = responses.where(F.col("response").isNotNull()).withColumn("month", F.date_format("chunk_start", "yyyy-MM"))
+    r = newest_per_file(responses.where(F.col("response").isNotNull()), runs)
+    r = r.withColumn("month", F.date_format("chunk_start", "yyyy-MM"))
     grid = r.where(F.col("source").isin(*GRID_SOURCES)).select(
         "run_id", "source", "area_code", "month", F.col("response").alias("payload"))
     weather = bundle_weather_responses(
@@ -266,9 +257,7 @@ def land_responses(responses: DataFrame, runs: DataFrame) -> DataFrame:
     docs = grid.unionByName(weather).join(stamps, "run_id", "inner")
     path = F.concat_ws("/", F.lit("raw"), F.col("source"), F.col("area_code"), F.concat(F.col("month"), F.lit(".json")))
     docs = envelope(docs.withColumn("source_file", path), F.col("source"), F.col("extracted_at"))
-    newest = latest_by_key(docs.select("source_file", "extracted_at", "run_id", "body"), ["source_file"],
-                           ["extracted_at", "run_id"])
-    return newest.select(F.xxhash64("source_file", "run_id").alias("doc_id"), "source_file", "run_id",
+    return docs.select(F.xxhash64("source_file", "run_id").alias("doc_id"), "source_file", "run_id",
                          "extracted_at", "body")
 
 

@@ -49,12 +49,13 @@ def stream_documents_to_demand(spark: SparkSession, source: str, state: str, max
     quarantine = os.path.join(state, "quarantine")
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        parsed = raw.parse_envelopes(batch)
+        parsed = raw.parse_envelopes(batch).persist()
         (parsed.where(F.col("reason").isNotNull()).select("doc_id", "source_file", "reason")
          .write.mode("overwrite").parquet(os.path.join(quarantine, f"epoch={epoch}")))
         rows = raw.demand_rows(parsed.where(F.col("reason").isNull()).drop("reason"))
         latest = latest_by_key(rows, silver.DEMAND_KEYS, ["extracted_at", "doc_id", "pos"])
         table.upsert(latest, how="newer")
+        parsed.unpersist()
 
     table.resume()
     return _run(spark, stream, handle, os.path.join(state, "checkpoint"), once), table

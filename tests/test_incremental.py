@@ -65,7 +65,7 @@ def test_daily_job_gates_and_reruns(spark, small_dir):
     first = fact1.toPandas()
     fact2, _, _ = daily_refresh(spark, t.raw_feed_documents, t.weather_sites, t.grid_areas, state)
     assert_same_rows(fact2.toPandas(), first)
-    quarantine = spark.read.parquet(os.path.join(state, "quarantine"))
+    quarantine = landing.read_quarantine(spark, state)
     assert quarantine.count() >= 1 and quarantine.where(F.col("reason").isNull()).count() == 0
 
 
@@ -150,11 +150,11 @@ def test_daily_job_lands_only_new_documents(spark, small_dir):
     daily_refresh(spark, first, t.weather_sites, t.grid_areas, state)
     fact, _, _ = daily_refresh(spark, rest, t.weather_sites, t.grid_areas, state)
     before = fact.toPandas()
-    landed = spark.read.parquet(os.path.join(state, "raw")).count()
-    quarantined = spark.read.parquet(os.path.join(state, "quarantine")).count()
+    landed = landing.read_landed(spark, state).count()
+    quarantined = landing.read_quarantine(spark, state).count()
     assert landed + quarantined == docs.count()
     again, _, _ = daily_refresh(spark, rest, t.weather_sites, t.grid_areas, state)
-    assert spark.read.parquet(os.path.join(state, "raw")).count() == landed
+    assert landing.read_landed(spark, state).count() == landed
     assert_same_rows(again.toPandas(), before)
 
 

@@ -103,5 +103,14 @@ def test_binned_fit_equals_the_loop_on_snapped_points(spark):
     got = {r.x: r.y for r in binned_loess(df, ["g"], "x", "y", width=0.5, robust_iters=0).collect()}
     snapped = (np.floor(x / 0.5) + 0.5) * 0.5
     expected = brute_force(list(snapped), list(y), iters=0)
-    assert set(got) == set(expected)
+    assert sorted(got) == pytest.approx(list(np.arange(min(expected), max(expected) + 0.25, 0.5)))
     assert all(got[k] == pytest.approx(expected[k], rel=1e-9) for k in expected)
+
+
+def test_binned_fit_fills_empty_bins(spark):
+    from gridwx.operators.loess import binned_loess
+
+    points = [("A", float(x), 2.0 * x + 1) for x in (0.25, 0.75, 4.25, 4.75) for _ in range(3)]
+    got = {r.x: r.y for r in binned_loess(spark.createDataFrame(points, "g string, x double, y double"), ["g"], "x", "y").collect()}
+    assert sorted(got) == [0.25 + 0.5 * i for i in range(10)]
+    assert all(y == pytest.approx(2 * x + 1) for x, y in got.items())

@@ -150,15 +150,13 @@ def test_upsert_rewrites_only_touched_months(spark):
     assert january and all(after.get(k) == before[k] for k in january)
 
 
-def test_fan_out_join_salted_path_equals_broadcast(spark):
+def test_fan_out_join_pairs_every_row_of_a_key_once(spark):
     from gridwx.operators.joins import fan_out_join
 
     left = spark.createDataFrame([(i, "g" if i % 3 else "w") for i in range(40)], "chunk int, _kind string")
     right = spark.createDataFrame([(f"t{j}", "g" if j % 2 else "w") for j in range(30)], "target string, _kind string")
-    small = {tuple(r) for r in fan_out_join(left, right, "_kind").collect()}
-    salted = {tuple(r) for r in fan_out_join(left, right, "_kind", salts=7, max_rows=5).collect()}
-    assert small == salted and len(small) == sum(
-        1 for i in range(40) for j in range(30) if (i % 3 != 0) == (j % 2 == 1))
+    got = sorted((r.chunk, r.target) for r in fan_out_join(left, right, "_kind", salts=7).collect())
+    assert got == sorted((i, f"t{j}") for i in range(40) for j in range(30) if (i % 3 != 0) == (j % 2 == 1))
 
 
 def test_hot_key_collapses_before_the_shuffle(spark):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from gridwx.plans import jobs
 
 
@@ -40,10 +42,14 @@ def test_fact_joins_reuse_the_key_partitioning(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    exchanges = [line for line in text.splitlines() if "Exchange hashpartitioning" in line]
+    exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*), 8\)", text)
+    keys = sorted(re.sub(r"#\d+L?", "", e) for e in exchanges)
     # One shuffle per silver input (demand, weather, generation), one per rollup to
-    # (area_code, day) for weather and generation; the two joins add none.
-    assert len(exchanges) == 5, text
+    # (area_code, day) for weather and generation; the two joins on that key add none.
+    # With broadcasts off, the lookup of a site's area shuffles by its own keys.
+    assert keys.count("area_code, day") == 3, text
+    assert keys.count("area_code, day, technology") == 1 and keys.count("site_code, day") == 1, text
+    assert not [k for k in keys if k.split(", ")[0] not in ("area_code", "site_code", "area_id")], text
 
 
 def test_weekly_mix_scans_once_and_shuffles_three_times(spark, small_dir):
@@ -73,3 +79,18 @@ def test_period_filter_prunes_month_partitions(spark, small_dir):
     assert "PartitionFilters: [isnotnull(month" in text and "2025-02" in text and "2025-03" in text
     days = {r.day.isoformat()[:7] for r in picked.select("day").distinct().collect()}
     assert days <= {"2025-02", "2025-03"}
+
+
+def test_one_area_and_period_limit_what_is_deduplicated(spark, small_dir):
+    df = jobs.daily_detail(spark, small_dir, start="2025-02-10", end="2025-03-05")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    try:
+        text = plan_text(df)
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "GreaterThanOrEqual(reading_time,2025-02-10)" in text and "LessThan(reading_time,2025-03-06)" in text
+    optimized = df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    # The plan is printed from the result down: the site filter lies below its deduplication.
+    semi = [i for i, line in enumerate(optimized) if "Join LeftSemi" in line]
+    latest = [i for i, line in enumerate(optimized) if "Aggregate [site_code" in line]
+    assert semi and latest and latest[0] < semi[0]

@@ -73,12 +73,12 @@ def test_retries_give_up_and_raise():
 
 def test_quarantine_names_the_reason(spark, odd_dir):
     folder = run_folder(spark, "quarantine")
-    paths = landing.land(Landed(spark, odd_dir).raw_feed_documents, folder)
-    reasons = {r.reason for r in spark.read.parquet(paths["quarantine"]).collect()}
+    landing.land(Landed(spark, odd_dir).raw_feed_documents, folder)
+    reasons = {r.reason for r in landing.read_quarantine(spark, folder).collect()}
     assert reasons and None not in reasons
     valid = jobs.land_raw_documents(spark, odd_dir)
     total = Landed(spark, odd_dir).raw_feed_documents.count()
-    assert valid.count() + len(spark.read.parquet(paths["quarantine"]).collect()) == total
+    assert valid.count() + landing.read_quarantine(spark, folder).count() == total
 
 
 def test_documents_and_dates_are_read_strictly(spark):
