@@ -6,6 +6,7 @@ import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridwx.sources import fs
@@ -20,7 +21,8 @@ def replace_table(df: DataFrame, path: str, partition: str | None = None) -> Dat
     the folder removes them. A write that fails changes nothing.
     """
     version = f"version-{uuid.uuid4().hex[:12]}"
-    writer = df.write.partitionBy(partition) if partition else df.write
+    # Each partition is gathered for few files; Spark still splits large ones.
+    writer = df.hint("rebalance", F.col(partition)).write.partitionBy(partition) if partition else df.write
     writer.parquet(f"{path}/{version}")
     fs.write_marker(df.sparkSession, f"{path}/{CURRENT}", json.dumps({"version": version, "schema": df.schema.jsonValue()}))
     return read_current(df.sparkSession, path)
