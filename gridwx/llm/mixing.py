@@ -9,6 +9,8 @@ from pyspark.sql.window import Window
 from gridwx.llm.text import word_count
 
 BUCKETS = 1024
+FEW = 128
+FINER = 16
 
 
 def source_targets(sizes: DataFrame, epochs: int = 3) -> DataFrame:
@@ -33,21 +35,40 @@ def source_targets(sizes: DataFrame, epochs: int = 3) -> DataFrame:
     return s.withColumn("target", target).drop("weight", "ceiling", "level")
 
 
-def block_quotas(targets: DataFrame, blocks: int) -> DataFrame:
-    """Blocks per source (column ``quota``) for one shard of the mix.
+def source_words(targets: DataFrame, blocks: int) -> DataFrame:
+    """Words per source (column ``words``), and those of the sources before it (``first``).
 
-    Sainte-Laguë: seat i of a source has the quotient target / (2 i + 1), and the highest
-    quotients win, whatever their source. A source can win few seats beyond its exact
-    share, which bounds the seats to compare to ``blocks`` and a few for each source.
+    One block for every shard is 1 / ``blocks`` of the mix. Sources whose target is fewer than ``FEW``
+    blocks share smaller ones among themselves, ``FINER`` times smaller at every level, down to a
+    word, so that small sources come as near their targets as large ones.
+
+    Sainte-Laguë within a level: seat i of a source has the quotient target / (2 i + 1), and the
+    highest quotients win, whatever their source. Rounding shifts the sum of n sources by n / 2 seats
+    at most, which bounds each source's seats from both sides; only those in between are compared.
     """
-    everything = Window.partitionBy(F.lit(1))
-    share = F.col("target") / F.greatest(F.sum("target").over(everything), F.lit(1.0)) * blocks
-    most = F.ceil(share * (1 + F.count(F.lit(1)).over(everything) / (2.0 * blocks))) + 1
-    seats = targets.withColumn("most", most).select(
-        "source_key", "target", F.explode(F.sequence(F.lit(0).cast("long"), F.col("most"))).alias("seat"))
-    rank = F.row_number().over(Window.orderBy((F.col("target") / (2 * F.col("seat") + 1)).desc(), "source_key"))
-    won = seats.where(F.col("target") > 0).withColumn("rank", rank).where(F.col("rank") <= blocks)
-    return targets.join(won.groupBy("source_key").agg(F.count(F.lit(1)).alias("quota")), "source_key", "left")
+    everything, peers = Window.partitionBy(F.lit(1)), Window.partitionBy("level")
+    some = (targets.where("target > 0").select("source_key", "target")
+            .withColumn("block", F.sum("target").over(everything) / blocks))
+    finest = F.ceil(F.log(float(FINER), F.col("block")))
+    level = F.greatest(F.lit(0), F.least(finest, F.ceil(F.log(float(FINER), F.col("block") * FEW / F.col("target")))))
+    some = (some.withColumn("level", level).withColumn("block", F.col("block") / F.pow(F.lit(float(FINER)), "level"))
+            .withColumn("share", F.col("target") / F.sum("target").over(peers))
+            .withColumn("seats", F.round(F.sum("target").over(peers) / F.col("block")).cast("long"))
+            .withColumn("slack", F.count(F.lit(1)).over(peers) / 2))
+    sure = F.greatest(F.lit(0), F.floor(F.col("share") * (F.col("seats") - F.col("slack"))) - 1)
+    most = F.ceil(F.col("share") * (F.col("seats") + F.col("slack"))) + 1
+    some = some.withColumn("sure", sure).withColumn("open", F.col("seats") - F.sum("sure").over(peers))
+    seats = some.select("*", F.explode(F.sequence("sure", most)).alias("seat"))
+    rank = F.row_number().over(peers.orderBy((F.col("target") / (2 * F.col("seat") + 1)).desc(), "source_key"))
+    won = seats.withColumn("won", (rank <= F.col("open")).cast("long")).groupBy("source_key", "level", "block", "sure").agg(
+        F.sum("won").alias("won"))
+    # Rounding the running sum, not each source, keeps the sum of many sources of a few words.
+    order = Window.orderBy("level", "source_key")
+    upto = F.round(F.sum((F.col("sure") + F.col("won")) * F.col("block")).over(order)).cast("long")
+    ends = won.select("source_key", upto.alias("upto"), "level")
+    first = F.lag("upto", 1, 0).over(order)
+    ends = ends.select("source_key", first.alias("first"), (F.col("upto") - first).alias("words"))
+    return targets.join(ends, "source_key", "left").fillna(0, ["first", "words"])
 
 
 def mix_sources(df: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
@@ -56,8 +77,9 @@ def mix_sources(df: DataFrame, key: str = "doc_id", text: str = "text", source:
 
     The mix has as many words as the table, in ``shards`` equal shards of ``blocks`` equal
     blocks. A source's texts, in an order drawn from ``seed``, form one stream that may
-    repeat up to ``epochs`` times; its blocks are consecutive stretches of the stream, dealt to the shards
-    in turn. ``taken`` counts the words of a text inside its source's blocks, ``copies``
+    repeat up to ``epochs`` times, and the mix takes its first words, as many as the source's blocks hold;
+    small sources have smaller blocks. The stretches taken follow each other, large sources first, and
+    are dealt to the shards in turn, a block each. ``taken`` counts the words of a text inside its source's stretch, ``copies``
     the passes in which the middle of the text is inside, ``mix_shard`` where the first
     copy goes (NULL: none). Texts without words have size 0 and take 0.
 
@@ -74,10 +96,11 @@ def mix_sources(df: DataFrame, key: str = "doc_id", text: str = "text", source:
         F.sum("size").alias("bucket_size"), F.first(F.col(source).cast("string")).alias("source"))
     by_source = Window.partitionBy("_source")
     sizes = buckets.groupBy(F.col("_source").alias("source_key"), "source").agg(F.sum("bucket_size").alias("source_size"))
-    plan = block_quotas(source_targets(sizes, epochs), blocks)
+    plan = source_words(source_targets(sizes, epochs), blocks)
     block = F.sum("source_size").over(Window.partitionBy(F.lit(1))) / F.lit(float(shards * blocks))
-    end = F.least(F.round(F.coalesce("quota", F.lit(0)) * shards * block).cast("long"), F.col("source_size") * epochs)
-    plan = plan.select(F.col("source_key").alias("_source"), "source_size", "target", block.alias("_block"), end.alias("_end"))
+    end = F.least(F.col("words"), F.col("source_size") * epochs)
+    plan = plan.select(F.col("source_key").alias("_source"), "source_size", "target", block.alias("_block"),
+                       F.col("first").alias("_first"), end.alias("_end"))
     start = F.sum("bucket_size").over(by_source.orderBy("_bucket")) - F.col("bucket_size")
     offsets = buckets.select("_source", "_bucket", start.alias("_start")).join(plan, "_source")
     within = Window.partitionBy("_source", "_bucket").orderBy("_drawn").rowsBetween(Window.unboundedPreceding, 0)
@@ -88,6 +111,6 @@ def mix_sources(df: DataFrame, key: str = "doc_id", text: str = "text", source:
         at = F.col("_start") + epoch * F.col("source_size")
         taken = taken + F.greatest(F.lit(0), F.least(F.col("size"), F.col("_end") - at))
         copies = copies + (at + F.col("size") / 2 < F.col("_end")).cast("int")
-    shard = F.when(F.col("copies") > 0, F.floor(F.col("_start") / F.col("_block")) % shards)
+    shard = F.when(F.col("copies") > 0, F.floor((F.col("_first") + F.col("_start")) / F.col("_block")) % shards)
     return (placed.withColumn("taken", taken).withColumn("copies", copies)
             .select(*keep, "size", "source_size", "target", "taken", "copies", shard.cast("int").alias("mix_shard")))

@@ -55,6 +55,18 @@ def test_mix_meets_targets_and_ceilings(spark):
     assert mix_sources(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_mix_takes_small_sources_beside_large_and_many(spark):
+    large = [(i, "a " * 20_000, "en", f"large{i:02}") for i in range(20)]
+    small = [(100, "b c d e", "en", "small"), (101, "b " * 30, "en", "small2")]
+    many = [(i, "a b c d e f g h", "en", f"s{i:04}") for i in range(1500)]
+    for rows, blocks in ((large + small, 8192), (many, 512)):
+        got = mix_sources(spark.createDataFrame(rows, SCHEMA), blocks=blocks).collect()
+        assert len(got) == len(rows)
+        assert all(abs(r.taken - r.target) <= 0.01 * r.target + 1 for r in got)
+        assert abs(sum(r.taken - r.size for r in got)) <= sum(r.size for r in got) / blocks
+        assert all(r.copies == 3 for r in got if r.source.startswith("small"))
+
+
 def test_shards_are_even_and_most_rows_stay(spark):
     df = spark.createDataFrame(some_rows(3000), SCHEMA)
     before, after = ({r.doc_id: r.shard for r in assign_shards(df, shards=n).collect()} for n in (10, 11))
