@@ -3,7 +3,7 @@
 An inverted index of the test items is searched with passages of every text. Scores are
 BM25, scaled so that an item scores 1 on itself. As in block-max WAND, the highest weights
 of a block of postings bound what its items can score, and blocks below the threshold are skipped. An item that does is confirmed if the passage holds the five-word
-runs of both its question and its answer.
+runs of both its question and its answer; a shorter question or answer is one run of its own length.
 """
 
 from __future__ import annotations
@@ -32,9 +32,20 @@ def fold(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(FOLD).split()
 
 
-def runs(words: list[bytes]) -> set[tuple[bytes, ...]]:
-    """Five-word runs; fewer words are one run."""
-    return {tuple(words[i:i + RUN]) for i in range(max(1, len(words) - RUN + 1))} if words else set()
+def runs(words: list[bytes], length: int) -> set[tuple[bytes, ...]]:
+    """All runs of ``length`` words."""
+    return {tuple(words[i:i + length]) for i in range(len(words) - length + 1)}
+
+
+def question_and_answer(words: list[bytes]) -> list[tuple[int, set[tuple[bytes, ...]]]]:
+    """The runs of an item's question and of its answer, each with the length of its runs.
+
+    Without a marked answer, the second half of an item counts as its answer. An item of fewer than five
+    words is both at once: halves of one or two words occur apart in many texts.
+    """
+    half = (len(words) + 1) // 2
+    parts = [words[:half], words[half:]] if len(words) >= RUN else [words, words]
+    return [(n, runs(part, n)) for part in parts for n in [min(RUN, len(part))]]
 
 
 class ItemIndex:
@@ -44,8 +55,7 @@ class ItemIndex:
         self.threshold = threshold - 1e-6
         words = [fold(t) for _, t in items]
         self.items = [i for i, _ in items]
-        # Without a marked answer, the second half of an item counts as its answer.
-        self.parts = [(runs(w[:(len(w) + 1) // 2]), runs(w[(len(w) + 1) // 2:]) or runs(w)) for w in words]
+        self.parts = [question_and_answer(w) for w in words]
         self.passage = 2 * max(map(len, words), default=1)
         seen = Counter(t for w in words for t in set(w))
         mean = sum(map(len, words)) / max(1, len(words))
@@ -80,11 +90,13 @@ class ItemIndex:
         terms = np.fromiter(map(self.terms.get, words, repeat(-1)), np.int32, len(words))
         half = self.passage // 2
         for start in range(0, max(1, len(words) - half), half):
-            held = None
+            held: dict[int, set] = {}
             distinct = np.unique(terms[start:start + self.passage])
             for item, score in self.search(distinct[distinct >= 0]):
-                held = held or runs(words[start:start + self.passage])
-                question, answer = (len(part & held) / len(part) for part in self.parts[item])
+                for n, _ in self.parts[item]:
+                    if n not in held:
+                        held[n] = runs(words[start:start + self.passage], n)
+                question, answer = (len(part & held[n]) / len(part) for n, part in self.parts[item])
                 if min(question, answer) >= overlap:
                     best[item] = max(best.get(item, ()), (score, question, answer, -start))
         return [(self.items[i], s, q, a, -start) for i, (s, q, a, start) in best.items()]

@@ -99,6 +99,17 @@ def test_items_are_found_whole(spark):
         assert sorted((r.doc_id, r.item) for r in got) == [(100 + i, i) for i in range(12)]
 
 
+def test_short_items_are_found_whole(spark):
+    rows = some_rows(40)
+    items = [(n, " ".join(f"q{n}x{k}" for k in range(n))) for n in range(1, 10)]
+    leaks = [(100 + n, f"{rows[n][1]} {t.upper()}! {rows[n + 1][1]}", "en", None) for n, t in items]
+    exact = [(200 + n, t, "en", None) for n, t in items]
+    apart = [(300 + n, " w1 ".join(t.split()), "en", None) for n, t in items[1:]]
+    found = find_items(spark.createDataFrame(rows + leaks + exact + apart, SCHEMA), spark.createDataFrame(items, "item_id bigint, text string"))
+    got = found.select("doc_id", F.explode("found.item_id").alias("item")).collect()
+    assert sorted((r.doc_id, r.item) for r in got) == [(at + n, n) for at in (100, 200) for n in range(1, 10)]
+
+
 def test_languages_on_held_out_rows(spark):
     rng = random.Random(2)
     parts = {"en": ["the", "ing", "sh", "wh"], "de": ["sch", "ung", "ei", "tz"]}
