@@ -37,13 +37,13 @@ def cut(text: str | None, starts: list[int], ends: list[int]) -> str | None:
     return "".join(kept) + text[at:]
 
 
-def remove_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = 5) -> DataFrame:
+def remove_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = 1) -> DataFrame:
     """Cut lines that occur earlier, and add ``removed``: their start and end in the original
     text and the key of the row that keeps the line.
 
     The earliest occurrence has the smallest key, then the smallest position; NULL keys
-    come last, and rows that share a key are ranked arbitrarily. Lines of fewer than ``min_words`` words
-    always stay. NULL texts stay NULL. A column named ``removed`` is replaced.
+    come last, and rows that share a key are ranked arbitrarily. Lines without words always stay, and so do
+    lines of fewer than ``min_words`` words. NULL texts stay NULL. A column named ``removed`` is replaced.
     """
     keep = [c for c in df.columns if c != "removed"]
     digests = F.pandas_udf(lambda t: t.map(lambda x: line_digests(x, min_words)), SPANS, F.PandasUDFType.SCALAR)

@@ -87,6 +87,12 @@ def test_first_line_stays(spark):
     assert got == {1: (f"start\n{line}\n", 1), 2: (f"own\n{other.upper()}", 1), 3: (None, 0), None: ("", 1), 4: ("end", 1)}
 
 
+def test_short_repeated_lines_go_and_blank_lines_stay(spark):
+    rows = [(1, "a b\n\nAll rights reserved.\n"), (2, "c\n\nall  rights reserved.\n\nd"), (3, "C")]
+    got = {r.doc_id: r.text for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: rows[0][1], 2: "c\n\n\nd", 3: ""}
+
+
 def test_items_are_found_whole(spark):
     rows = some_rows(60)
     items = [(i, " ".join(f"q{i}x{k % 17}" for k in range(14 + i)) + " w1 w2") for i in range(12)] + [(50, None), (51, "")]
