@@ -7,6 +7,7 @@ is complete, so a reader never sees part of a file or the work of a lost task.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 import zlib
 
@@ -125,14 +126,24 @@ def members(content: bytes):
 
 
 def parse_record(data: bytes) -> dict:
+    """The columns of a record. Length and digest of a response are those of the payload read, and
+    must equal its headers; a revisit has no payload, so they are taken from its headers.
+    """
     head, _, rest = data.partition(END)
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     http, _, payload = rest[:int(fields["Content-Length"])].partition(END)
     length = next(int(line.split(b": ")[1]) for line in http.split(b"\r\n") if line.startswith(b"Content-Length"))
+    digest = fields["WARC-Payload-Digest"].removeprefix("sha256:")
+    response = fields["WARC-Type"] == "response"
+    if response:
+        stated, length, digest = (length, digest), len(payload), hashlib.sha256(payload).hexdigest()
+        if stated != (length, digest):
+            raise ValueError(f"payload of {fields['WARC-Record-ID']} has {length} bytes and SHA-256 {digest}, "
+                             f"but its headers say {stated[0]} and {stated[1]}")
     number = lambda name: int(fields[name]) if name in fields else None
     return {"key": number("Source-Key"), "url": fields.get("WARC-Target-URI"),
-            "payload": payload if fields["WARC-Type"] == "response" else None, "payload_bytes": length,
-            "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha256:"), "record_type": fields["WARC-Type"],
+            "payload": payload if response else None, "payload_bytes": length,
+            "payload_digest": digest, "record_type": fields["WARC-Type"],
             "refers_to": number("Refers-To-Source-Key")}
 
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from gridwx.llm.decontaminate import find_items
@@ -14,7 +16,7 @@ from gridwx.llm.mixing import mix_sources
 from gridwx.llm.quality import score_quality
 from gridwx.llm.quality_stats import STATS, with_text_stats
 from gridwx.llm.sharding import assign_shards
-from gridwx.llm.warc import read_archives, write_archives
+from gridwx.llm.warc import members, parse_record, read_archives, record, write_archives
 from gridwx.session import run_folder
 
 SCHEMA = "doc_id bigint, text string, lang string, source string"
@@ -138,3 +140,13 @@ def test_archives_round_trip(spark):
     n = len(big.encode())
     assert got == sorted([(5, "revisit", 3, n), (3, "response", None, n), (3, "revisit", 3, n), (9, "response", None, 1),
                           (10, "response", None, 1), (11, "response", None, 0), (None, "revisit", 3, n)], key=repr)
+
+
+def test_damaged_payloads_are_refused():
+    page = b"<p>one</p>"
+    [data] = members(record(1, "http://a", page, hashlib.sha256(page).hexdigest(), None, "1970-01-01T00:00:00Z"))
+    assert parse_record(data)["payload"] == page
+    # Both kinds of damage are made up for this test: a changed letter and a lost one.
+    for damaged in (b"<p>onE</p>", b"<p>on</p>"):
+        with pytest.raises(ValueError, match="payload of"):
+            parse_record(data.replace(page, damaged))
