@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridwx.llm.decontaminate import find_items
+from gridwx.llm.filter_audit import audit_filters, count_failures
 from gridwx.llm.language_id import identify_languages
 from gridwx.llm.line_dedup import remove_repeated_lines
 from gridwx.llm.mixing import mix_sources
@@ -82,3 +83,8 @@ def warc_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
     write_archives(read(spark, sf_dir, "pages"), path)
     back = read_archives(spark, path)
     return back.select(F.col("key").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def filter_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What five document filters remove per language, in every order of the filters."""
+    return audit_filters(count_failures(read(spark, sf_dir, "documents"), read(spark, sf_dir, "labels")))
