@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -134,7 +135,7 @@ def test_archives_round_trip(spark):
     big = "<p>é</p>\r\n\r\n" * 40
     rows = [(5, "http://a", big), (3, None, big), (3, None, big), (9, "http://b", "x"), (10, "u", "x"), (11, "u", None), (None, "u", big)]
     path = run_folder(spark, "archives")
-    files = write_archives(spark.createDataFrame(rows, "page_id bigint, url string, html string"), path, range_width=4, roll_bytes=200)
+    files = write_archives(spark.createDataFrame(rows, "page_id bigint, url string, html string"), path, shard_bytes=600, roll_bytes=200)
     assert files.agg(F.sum("records")).first()[0] == len(rows)
     got = sorted([(r.key, r.record_type, r.refers_to, r.payload_bytes) for r in read_archives(spark, path).collect()], key=repr)
     n = len(big.encode())
@@ -142,6 +143,24 @@ def test_archives_round_trip(spark):
                           (10, "response", None, 1), (11, "response", None, 0), (None, "revisit", 3, n)], key=repr)
 
 
+def test_archives_are_even_for_sparse_keys_and_equal_in_reruns(spark):
+    rng = random.Random(7)
+    rows = [(k ** 3 * 10 ** 9, f"http://{k}", rng.randbytes(500).hex()) for k in range(300)]
+    folders = [run_folder(spark, "archives") for _ in range(2)]
+    for path, parts in zip(folders, (2, 7)):
+        df = spark.createDataFrame(rows, "page_id bigint, url string, html string").repartition(parts)
+        sizes = [r.records for r in write_archives(df, path, shard_bytes=30_000).collect()]
+        assert len(sizes) == 10 and min(sizes) == max(sizes) == 30
+        rng.shuffle(rows)
+    one, two = ({f.name: f.read_bytes() for f in Path(p.removeprefix("file:")).glob("*.warc.gz")} for p in folders)
+    assert len(one) == 10 and one == two
+
+
+def test_no_pages_give_no_archives(spark):
+    none = spark.createDataFrame([], "page_id bigint, url string, html string")
+    assert write_archives(none, run_folder(spark, "archives")).count() == 0
+
+
 def test_damaged_payloads_are_refused():
     page = b"<p>one</p>"
     [data] = members(record(1, "http://a", page, hashlib.sha256(page).hexdigest(), None, "1970-01-01T00:00:00Z"))
