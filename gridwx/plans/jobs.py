@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gridwx.operators.loess import binned_loess
 from gridwx.operators.upsert import MonthTable, after_watermark
-from gridwx.plans import analytics, dashboard, gold, quality, silver
+from gridwx.plans import analytics, dashboard, gold, monitoring, quality, silver
 from gridwx.plans.incremental import DEMAND, GENERATION, WEATHER, full_build, midpoint_stamp, two_loads, upsert_readings
 from gridwx.plans.refresh import build_gold, daily_refresh, gold_tables, publish_if_clean, replace_gold
 from gridwx.session import apply_settings, checkpoint_root, run_folder
@@ -591,3 +591,40 @@ def degree_day_sensitivity(spark: SparkSession, root: str) -> DataFrame:
 def technology_share_by_year(spark: SparkSession, root: str) -> DataFrame:
     """Yearly share of each technology in an area's generation and its change."""
     return analytics.technology_share_by_year(silver_generation(spark, root))
+
+
+# ---- monitoring ---------------------------------------------------------------------------------
+
+@job
+def unusual_demand_days(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which an area's demand breaks away from what temperature and day type explain."""
+    return monitoring.unusual_demand_days(area_daily_detail(spark, root))
+
+
+@job
+def holiday_adjusted_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Mean daily demand per area on working days, weekends and public holidays."""
+    return monitoring.holiday_adjusted_profile(silver_demand(spark, root), Landed(spark, root).holidays)
+
+
+@job
+def generation_total_check(spark: SparkSession, root: str) -> DataFrame:
+    """The source's total generation series against the sum of the technologies."""
+    return monitoring.generation_total_check(Landed(spark, root).generation_readings)
+
+
+@job
+def backfill_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Months to extract again per source and area, because days have no value."""
+    t = Landed(spark, root)
+    weather = gold.with_area(silver_weather(spark, root), t.weather_sites, t.grid_areas)
+    served = t.grid_areas.join(t.weather_sites, "area_id", "left_semi").select("area_code")
+    return monitoring.backfill_plan(silver_demand(spark, root), silver_generation(spark, root), weather, served)
+
+
+@job
+def refresh_lookback_needs(spark: SparkSession, root: str) -> DataFrame:
+    """How many days back the daily refresh must reach per source to catch late values."""
+    return monitoring.refresh_lookback_needs({
+        "grid_demand": silver_demand(spark, root), "grid_generation": silver_generation(spark, root),
+        "weather_daily": silver_weather(spark, root)})

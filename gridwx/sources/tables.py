@@ -19,6 +19,7 @@ SCHEMAS = {
                         "temp_min_c double, temp_mean_c double, precipitation_mm double, extracted_at timestamp",
     "raw_feed_documents": "doc_id bigint, source_file string, body string",
     "refresh_runs": "run_id bigint, run_ts timestamp, source string, range_start date, range_end date",
+    "holidays": "holiday_id bigint, area_code string, holiday_date date, holiday_name string",
 }
 
 
