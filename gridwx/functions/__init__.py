@@ -4,14 +4,11 @@ from gridwx.functions.dates import (
     calendar_columns,
     day_type,
     local_day,
-    month_start,
-    week_start,
 )
 from gridwx.functions.numeric import (
     cooling_degree_days,
     heating_degree_days,
     lenient_double,
-    ratio_percent,
     round_half_away,
 )
 from gridwx.functions.text import is_total_series, md5_id
@@ -25,8 +22,5 @@ __all__ = [
     "lenient_double",
     "local_day",
     "md5_id",
-    "month_start",
-    "ratio_percent",
     "round_half_away",
-    "week_start",
 ]

@@ -38,16 +38,6 @@ def local_day(col: Column | str) -> Column:
     return strict_date(F.substring(_c(col), 1, 10))
 
 
-def week_start(col: Column | str) -> Column:
-    """The Monday on or before the day."""
-    return F.trunc(_c(col), "week")
-
-
-def month_start(col: Column | str) -> Column:
-    """The first day of the day's month."""
-    return F.trunc(_c(col), "month")
-
-
 def iso_weekday(col: Column | str) -> Column:
     """1 for Monday to 7 for Sunday."""
     return F.weekday(_c(col)) + F.lit(1)

@@ -42,17 +42,6 @@ def cooling_degree_days(temp: Column | str, base: float = 18.0) -> Column:
     return F.coalesce(F.greatest(t - F.lit(base), F.lit(0.0)), F.lit(0.0))
 
 
-def ratio_percent(num: Column | str, den: Column | str, digits: int | None = None) -> Column:
-    """100 * num / den; NULL when either side is NULL or the denominator is 0.
-
-    With ``digits`` the result is rounded half away from zero.
-    """
-    n = F.col(num) if isinstance(num, str) else num
-    d = F.col(den) if isinstance(den, str) else den
-    pct = F.when(d != F.lit(0.0), F.lit(100.0) * n / d)
-    return round_half_away(pct, digits) if digits is not None else pct
-
-
 def rounded_percent(num: Column | str, den: Column | str, digits: int = 2) -> Column:
     """round(100 * num / den, digits), half away from zero; NULL when either side is NULL or
     the denominator is 0. Noise beyond the ninth decimal is cleared first."""

@@ -5,33 +5,30 @@ every business key contains the day, so a key never changes month. An upsert
 
 1. stages the batch as Parquet beside the table,
 2. reads only the months the batch touches (partition pruning),
-3. merges them with the batch and stages the merged months,
-4. overwrites exactly those months in the table (dynamic partition overwrite), and
-5. marks the staged run committed.
+3. merges them with the batch into new files beside the old ones, and
+4. switches the table to them in one step.
 
-Staged runs without their mark are replayed by :func:`resume`, so a write that stopped
-half way (some months replaced, others not) finishes as if it never stopped.
+A reader sees the table before or after a load, never a mixture, and a load that stops
+changes nothing. Its staged batch has no commit mark, so :meth:`MonthTable.resume` replays it.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from gridwx.operators.dedup import latest_by_key
 from gridwx.operators.joins import null_safe_on
-from gridwx.sources import fs
+from gridwx.sources import fs, versions
 
 PARTITION = "month"
 STAGING = "_staging"
 COMMITTED = "_COMMITTED"
-TABLE_MARK = "_TABLE"
+STAMP, NEWEST = "extracted_at", "newest"
 
 
 class SchemaDriftError(ValueError):
@@ -84,39 +81,50 @@ def with_month(df: DataFrame, day: str = "day") -> DataFrame:
 
 @dataclass
 class MonthTable:
-    """A Parquet table partitioned by month, with staged, replayable upserts."""
+    """A Parquet table partitioned by month, whose loads become visible in one step.
+
+    Its state is one small file: the version of every month, the schema and the newest extraction stamp.
+    """
 
     spark: SparkSession
     path: str
     keys: Sequence[str]
     order: Sequence[str] = ("extracted_at",)
 
+    def entry(self) -> dict | None:
+        """The published state; None while the table does not exist."""
+        return versions.current(self.spark, self.path)
+
     def exists(self) -> bool:
-        """True once a write has published the table (a dynamic partition overwrite leaves
-        no ``_SUCCESS`` at the root, so the table keeps its own mark)."""
-        return fs.exists(self.spark, f"{self.path}/{TABLE_MARK}")
+        return self.entry() is not None
 
-    def _rows(self) -> DataFrame:
-        """The table with its stored schema, which an empty table has too."""
-        schema = StructType.fromJson(json.loads(fs.read_marker(self.spark, f"{self.path}/{TABLE_MARK}")))
-        return self.spark.read.schema(schema).parquet(self.path)
+    def rows(self) -> DataFrame:
+        """The table with its partition column ``month``."""
+        entry = self.entry()
+        if entry is None:
+            raise FileNotFoundError(f"no table at {self.path}")
+        return versions.read_entry(self.spark, self.path, entry)
 
     def read(self) -> DataFrame:
         """The table without its partition column."""
-        return self._rows().drop(PARTITION)
+        return self.rows().drop(PARTITION)
 
-    def watermark(self, col: str = "extracted_at"):
-        """The newest extraction stamp in the table, in microseconds; None when absent or empty."""
-        if not self.exists():
+    def watermark(self) -> int | None:
+        """The newest extraction stamp, in microseconds; None when absent or empty.
+
+        Loads keep it in the table's state. After a full build the first call looks it up and keeps it.
+        """
+        entry = self.entry()
+        if entry is None:
             return None
-        return self._rows().agg(F.unix_micros(F.max(col))).first()[0]
+        if NEWEST not in entry:
+            entry[NEWEST] = self.rows().agg(F.unix_micros(F.max(STAMP))).first()[0]
+            versions.publish(self.spark, self.path, entry)
+        return entry[NEWEST]
 
     def write_full(self, df: DataFrame) -> DataFrame:
         """Replace the whole table."""
-        # Months are gathered for few files each; Spark still splits large ones.
-        (with_month(df).hint("rebalance", F.col(PARTITION)).write.mode("overwrite").option("partitionOverwriteMode", "static")
-         .partitionBy(PARTITION).parquet(self.path))
-        fs.write_marker(self.spark, f"{self.path}/{TABLE_MARK}", with_month(df).schema.json())
+        versions.publish(self.spark, self.path, versions.write_months(with_month(df), self.path))
         return self.read()
 
     def upsert(self, batch: DataFrame, how: str = "replace", run_id: str | None = None) -> DataFrame:
@@ -131,10 +139,9 @@ class MonthTable:
         if fs.exists(self.spark, f"{stage}/{COMMITTED}"):
             return self.read()
         if self.exists():
-            require_same_schema(self._rows(), with_month(batch))
+            require_same_schema(self.rows(), batch)
         if not fs.exists(self.spark, f"{stage}/batch/_SUCCESS"):
-            with_month(batch).write.mode("overwrite").parquet(f"{stage}/batch")
-            fs.write_marker(self.spark, f"{stage}/_HOW", how)
+            self.stage_only(batch, how, run_id)
         self._merge_staged(stage, how)
         if own:
             fs.remove_own(self.spark, stage)
@@ -164,36 +171,27 @@ class MonthTable:
             self._merge_staged(stage, how)
         return len(runs)
 
+    def merged(self, batch: DataFrame, touched: Sequence[str | None], how: str = "replace") -> DataFrame:
+        """The rows of the touched months after ``batch`` (with its months) is merged into them."""
+        if not self.exists():
+            return batch
+        now = self.rows()
+        # Rows without a day have no month; isin would lose theirs.
+        now = now.where(F.coalesce(F.col(PARTITION), F.lit("")).isin([m or "" for m in touched]))
+        batch = batch.select(*now.columns)
+        return replace_by_key(now, batch, self.keys) if how == "replace" else newer_wins(now, batch, self.keys, self.order)
+
     def _merge_staged(self, stage: str, how: str) -> None:
-        spark = self.spark
+        spark, entry = self.spark, self.entry()
         batch = spark.read.parquet(f"{stage}/batch")
-        if not fs.exists(spark, f"{stage}/merged/_SUCCESS"):
-            # The touched months are a short list (one per calendar month in the batch).
-            months = [r[0] for r in batch.select(PARTITION).distinct().collect()]
-            if not months:
-                if not self.exists():
-                    fs.write_marker(spark, f"{self.path}/{TABLE_MARK}", batch.schema.json())
-                fs.write_marker(spark, f"{stage}/{COMMITTED}", "empty")
-                return
-            if self.exists():
-                current = self._rows()
-                require_same_schema(current, batch)
-                # Rows without a day have no month; isin would lose theirs.
-                touched = F.col(PARTITION).isin([m for m in months if m is not None])
-                if None in months:
-                    touched = touched | F.col(PARTITION).isNull()
-                current = current.where(touched)
-                batch = batch.select(*current.columns)
-                merged = (replace_by_key(current, batch, self.keys) if how == "replace"
-                          else newer_wins(current, batch, self.keys, self.order))
-            else:
-                merged = batch
-            merged.write.mode("overwrite").partitionBy(PARTITION).parquet(f"{stage}/merged")
-        merged = spark.read.parquet(f"{stage}/merged")
-        if self.exists():
-            merged = merged.select(*self._rows().columns)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(PARTITION).parquet(self.path))
-        if not self.exists():
-            fs.write_marker(spark, f"{self.path}/{TABLE_MARK}", merged.schema.json())
+        # The touched months are a short list (one per calendar month in the batch).
+        stamp = F.unix_micros(F.max(STAMP)) if STAMP in batch.columns else F.lit(None).cast("bigint")
+        found = batch.groupBy(PARTITION).agg(stamp.alias("newest")).collect()
+        if found or entry is None:
+            touched = [r[PARTITION] for r in found]
+            now = versions.write_months(self.merged(batch, touched, how), self.path, entry, touched)
+            if entry is None or NEWEST in entry:
+                stamps = [r["newest"] for r in found] + [(entry or {}).get(NEWEST)]
+                now[NEWEST] = max((s for s in stamps if s is not None), default=None)
+            versions.publish(spark, self.path, now)
         fs.write_marker(spark, f"{stage}/{COMMITTED}", "ok")

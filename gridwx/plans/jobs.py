@@ -7,18 +7,19 @@ session's checkpoint root and return what they wrote, read back from storage.
 from __future__ import annotations
 
 import functools
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridwx.operators.loess import binned_loess
-from gridwx.operators.upsert import MonthTable, after_watermark
-from gridwx.plans import analytics, dashboard, gold, monitoring, quality, silver
+from gridwx.operators.upsert import MonthTable, after_watermark, instant
+from gridwx.plans import analytics, dashboard, gold, monitoring, quality, silver, stored
 from gridwx.plans.incremental import DEMAND, GENERATION, WEATHER, full_build, midpoint_stamp, two_loads, upsert_readings
-from gridwx.plans.refresh import build_gold, daily_refresh, gold_tables, publish_if_clean, replace_gold
+from gridwx.plans.refresh import changed_facts, daily_refresh, gold_tables, load_documents, publish_if_clean, write_gold
 from gridwx.session import apply_settings, checkpoint_root, run_folder
-from gridwx.sources import extract, landing
+from gridwx.sources import extract, landing, versions
 from gridwx.sources import raw_documents as raw
 from gridwx.sources.export import export_csv, export_tables, read_csv, register_views, view_row_counts
 from gridwx.sources.tables import Landed
@@ -118,25 +119,25 @@ def _gold_folder(spark: SparkSession) -> str:
 @job
 def build_dim_date(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Replace the calendar dimension below ``folder`` and return it."""
-    return replace_gold("dim_date", gold.dim_date(silver_demand(spark, root)), folder or _gold_folder(spark))
+    return write_gold({"dim_date": gold.dim_date(silver_demand(spark, root))}, folder or _gold_folder(spark))["dim_date"]
 
 
 @job
 def build_dim_technology(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Replace the technology dimension below ``folder`` and return it."""
-    return replace_gold("dim_technology", gold.dim_technology(silver_generation(spark, root)), folder or _gold_folder(spark))
+    return write_gold({"dim_technology": gold.dim_technology(silver_generation(spark, root))}, folder or _gold_folder(spark))["dim_technology"]
 
 
 @job
 def build_fact_generation(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Replace the daily generation fact below ``folder`` and return it."""
-    return replace_gold("fact_generation", gold.fact_generation(silver_generation(spark, root)), folder or _gold_folder(spark))
+    return write_gold({"fact_generation": gold.fact_generation(silver_generation(spark, root))}, folder or _gold_folder(spark))["fact_generation"]
 
 
 @job
 def build_fact_demand_weather(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Replace the flagship daily fact below ``folder`` and return it."""
-    return replace_gold("fact_demand_weather", fact(spark, root), folder or _gold_folder(spark))
+    return write_gold({"fact_demand_weather": fact(spark, root)}, folder or _gold_folder(spark))["fact_demand_weather"]
 
 
 @job
@@ -160,9 +161,8 @@ def _gold_inputs(spark: SparkSession, root: str, s: dict[str, DataFrame]) -> tup
 
 def _export_gold(spark: SparkSession, root: str, out: str | None) -> tuple[str, DataFrame]:
     """Write gold straight to its export; returns the folder and the rows written."""
-    folder = run_folder(spark, "export")
-    s = materialized_silver(spark, root, os.path.join(folder, "silver"))
-    out = out or os.path.join(folder, "tables")
+    s = materialized_silver(spark, root, os.path.join(run_folder(spark, "export"), "silver"))
+    out = out or os.path.join(checkpoint_root(spark), "export")
     return out, export_tables(spark, gold_tables(*_gold_inputs(spark, root, s)), out)
 
 
@@ -172,7 +172,7 @@ def quality_gate(spark: SparkSession, root: str) -> DataFrame:
     published only if no error rule fails."""
     folder = run_folder(spark, "quality")
     s = materialized_silver(spark, root, os.path.join(folder, "silver"))
-    tables = build_gold(*_gold_inputs(spark, root, s), os.path.join(folder, "gold"))
+    tables = write_gold(gold_tables(*_gold_inputs(spark, root, s)), os.path.join(folder, "gold"))
     report = quality.report(
         spark, silver_demand=s["silver_demand"], silver_generation=s["silver_generation"],
         silver_weather=s["silver_weather"], dim_date=tables["dim_date"],
@@ -207,6 +207,35 @@ def daily_refresh_run(spark: SparkSession, root: str) -> DataFrame:
     return result
 
 
+@job
+def refresh_changed_gold(spark: SparkSession, root: str, cutoff=None) -> DataFrame:
+    """Load the documents stamped before ``cutoff`` (default: the midpoint), then all others, and list the
+    daily facts that the second load added or changed."""
+    t, folder = Landed(spark, root), run_folder(spark, "changes")
+    landing.land(t.raw_feed_documents, folder)
+    valid = landing.read_landed(spark, folder)
+    if cutoff is None:
+        cutoff = midpoint_stamp(valid)
+    before, after = (load_documents(spark, docs, t.weather_sites, t.grid_areas, folder)["fact_demand_weather"]
+                     for docs in (valid.where(F.col("extracted_at") < instant(cutoff)), valid))
+    return changed_facts(before, after)
+
+
+@job
+def dashboard_from_stored_gold(spark: SparkSession, root: str, area: str = NATIONAL_AREA, start=None, end=None,
+                               state: str | None = None) -> DataFrame:
+    """Daily dashboard rows of one area and period from the gold tables that the daily job keeps below ``state``.
+
+    The daily job runs first only where it never ran; later documents show after its next run. The
+    other dashboard results come from the same tables (:mod:`gridwx.plans.stored`).
+    """
+    state = state or os.path.join(checkpoint_root(spark), "daily", hashlib.md5(root.encode()).hexdigest()[:12])
+    if versions.current(spark, os.path.join(state, "gold")) is None:
+        t = Landed(spark, root)
+        daily_refresh(spark, t.raw_feed_documents, t.weather_sites, t.grid_areas, state)
+    return stored.daily_detail(spark, state, area, start, end)
+
+
 # ---- dashboard ---------------------------------------------------------------------------
 
 @job
@@ -628,3 +657,11 @@ def refresh_lookback_needs(spark: SparkSession, root: str) -> DataFrame:
     return monitoring.refresh_lookback_needs({
         "grid_demand": silver_demand(spark, root), "grid_generation": silver_generation(spark, root),
         "weather_daily": silver_weather(spark, root)})
+
+
+@job
+def full_refresh_losses(spark: SparkSession, root: str) -> DataFrame:
+    """What silver would lose or change if it were rebuilt from the current month files alone."""
+    folder = run_folder(spark, "losses")
+    landing.land(Landed(spark, root).raw_feed_documents, folder)
+    return monitoring.full_refresh_losses(landing.read_landed(spark, folder))

@@ -59,11 +59,15 @@ def weather_from_readings(readings: DataFrame) -> DataFrame:
 
 # ---- from raw feed documents ----------------------------------------------------------
 
-def _latest_rows(rows: DataFrame, keys, columns) -> DataFrame:
-    """Latest per key by (extracted_at, doc_id); the position in the document breaks the
-    remaining tie, so a value listed twice in one document resolves to its last copy."""
+def latest_with_document(rows: DataFrame, keys, columns) -> DataFrame:
+    """Latest per key by (extracted_at, doc_id), with the ``doc_id`` it comes from; the position in the document
+    breaks the remaining tie, so a value listed twice in one document resolves to its last copy."""
     picked = latest_by_key(rows.select(*columns, "doc_id", "pos"), keys, ["extracted_at", "doc_id", "pos"])
-    return picked.select(*columns)
+    return picked.select(*columns, "doc_id")
+
+
+def _latest_rows(rows: DataFrame, keys, columns) -> DataFrame:
+    return latest_with_document(rows, keys, columns).select(*columns)
 
 
 def demand_from_documents(valid_docs: DataFrame) -> DataFrame:

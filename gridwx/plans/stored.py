@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from gridwx.plans import dashboard
 from gridwx.plans.dashboard import NATIONAL_AREA
-from gridwx.sources.versions import read_current
+from gridwx.plans.refresh import read_gold
 
 
 def gold_table(spark: SparkSession, state: str, name: str) -> DataFrame:
     """One gold table; facts also have their partition column ``month``."""
-    return read_current(spark, os.path.join(state, "gold", name))
+    return read_gold(spark, os.path.join(state, "gold"), name)
 
 
 def _of(facts: DataFrame, area: str, start, end) -> DataFrame:

@@ -6,6 +6,8 @@ FileSystem of the path, as Spark's own readers and writers do.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -44,6 +46,26 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
         out.close()
 
 
+def replace_marker(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file so that readers see the old text or the new, never a part."""
+    jvm = spark.sparkContext._jvm
+    fresh = f"{path}-{uuid.uuid4().hex[:12]}"
+    write_marker(spark, fresh, text)
+    options = jvm.org.apache.hadoop.fs.Options.Rename
+    overwrite = spark.sparkContext._gateway.new_array(options, 1)
+    overwrite[0] = options.OVERWRITE
+    files, target = _fs_path(spark, path)
+    source = jvm.org.apache.hadoop.fs.Path(fresh)
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(files.getUri(), spark.sparkContext._jsc.hadoopConfiguration()).rename(
+        files.makeQualified(source), files.makeQualified(target), overwrite)
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern."""
+    fs, p = _fs_path(spark, pattern)
+    return sorted(str(s.getPath().toString()) for s in fs.globStatus(p) or [])
+
+
 def read_marker(spark: SparkSession, path: str) -> str | None:
     fs, p = _fs_path(spark, path)
     if not fs.exists(p):

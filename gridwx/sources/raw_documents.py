@@ -33,7 +33,7 @@ def parse_envelopes(docs: DataFrame) -> DataFrame:
     """doc_id, source_file, area_code, month, source, extracted_at, payload and a reason
     (NULL when the document is valid). A body is one JSON object and nothing else."""
     # Text after the object spoils the array around it, and a second object lengthens it.
-    bodies = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), ENVELOPES)
+    bodies = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), ENVELOPES, {"allowSingleQuotes": "false"})
     parts = F.split(F.col("source_file"), "/")
     file_name = F.element_at(parts, -1)
     parsed = docs.select(
@@ -68,11 +68,6 @@ def valid_documents(docs: DataFrame) -> DataFrame:
     return parse_envelopes(docs).where(F.col("reason").isNull()).drop("reason")
 
 
-def quarantined_documents(docs: DataFrame) -> DataFrame:
-    """doc_id, source_file and the reason a document is rejected."""
-    return parse_envelopes(docs).where(F.col("reason").isNotNull()).select("doc_id", "source_file", "reason")
-
-
 def values_count(valid: DataFrame) -> F.Column:
     """Elements in the payload's value list: demand values, generation series, weather sites."""
     demand = F.size(F.try_element_at(F.from_json("payload", DEMAND_PAYLOAD)["included"], F.lit(1))["attributes"]["values"])

@@ -73,7 +73,7 @@ def test_period_filter_prunes_month_partitions(spark, small_dir):
 
     table = MonthTable(spark, os.path.join(run_folder(spark, "prune"), "silver_demand"), ["area_code", "day"])
     table.write_full(jobs.latest_demand_readings(spark, small_dir))
-    stored = spark.read.parquet(table.path)
+    stored = table.rows()
     picked = filter_period(stored, "day", "2025-02-10", "2025-03-05")
     text = plan_text(picked)
     assert "PartitionFilters: [isnotnull(month" in text and "2025-02" in text and "2025-03" in text

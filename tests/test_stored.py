@@ -6,10 +6,10 @@ import os
 
 import pytest
 
-from gridwx.plans import jobs, stored
+from gridwx.plans import dashboard, jobs, stored
+from gridwx.plans.refresh import read_gold, write_gold
 from gridwx.session import run_folder
 from gridwx.sources import fs
-from gridwx.sources.versions import read_current, replace_table
 from tests.compare import assert_same_rows
 from tests.test_plans import plan_text
 
@@ -37,9 +37,20 @@ def test_stored_query_reads_only_its_months(spark, state):
 
 
 def test_a_second_build_switches_the_table_and_leaves_readers_alone(spark):
-    path = os.path.join(run_folder(spark, "versions"), "numbers")
-    before = replace_table(spark.range(3), path)
-    replace_table(spark.range(5), path)
-    assert before.count() == 3 and read_current(spark, path).count() == 5
-    assert fs.exists(spark, f"{path}/_CURRENT")
-    assert replace_table(spark.range(0), path).count() == 0
+    folder = run_folder(spark, "versions")
+    before = write_gold({"numbers": spark.range(3), "others": spark.range(1)}, folder)["numbers"]
+    write_gold({"numbers": spark.range(5)}, folder)
+    assert before.count() == 3 and read_gold(spark, folder, "numbers").count() == 5
+    assert read_gold(spark, folder, "others").count() == 1
+    assert write_gold({"numbers": spark.range(0)}, folder)["numbers"].count() == 0
+
+
+def test_dashboard_builds_stored_gold_once(spark, small_dir):
+    state = run_folder(spark, "dashboard")
+    first = jobs.dashboard_from_stored_gold(spark, small_dir, state=state)
+    files = fs.modification_times(spark, state)
+    again = jobs.dashboard_from_stored_gold(spark, small_dir, state=state)
+    assert fs.modification_times(spark, state) == files
+    assert_same_rows(again.toPandas(), first.toPandas())
+    fact = jobs.daily_refresh_run(spark, small_dir)
+    assert_same_rows(first.toPandas(), dashboard.daily_detail(fact).toPandas())
