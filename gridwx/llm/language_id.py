@@ -20,6 +20,7 @@ GRAMS = (3, 4)
 # Letters in lower case; digits, punctuation and blanks all count as one blank.
 FOLD = np.array([b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256)], np.uint32)
 PIECE = 1 << 16
+LEAST = 20
 
 
 def gram_counts(text: str) -> np.ndarray:
@@ -109,19 +110,21 @@ def identify_languages(df: DataFrame, learn: Column, key: str = "doc_id", text:
                        sample: int = 4000) -> DataFrame:
     """Add ``lang_pred``, ``score`` (0 to 1) and ``accepted`` to every row.
 
-    The model learns from at most ``sample`` rows where ``learn`` holds and language and text are
-    given, about as many of each language. Texts that are NULL or have no letters are
+    The model learns from about ``sample`` rows where ``learn`` holds and language and text are
+    given: as many of each language, but ``LEAST`` rows of it where there are so many. Which rows depends on keys alone. Texts that are NULL or have no letters are
     ``und`` with score 0; so is every text if there is nothing to learn from. ``accepted`` is false for these and for
     predictions that calibration rejects. Columns with added names are replaced.
     """
     labelled = df.where(learn & F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
-    sizes = {r[0]: r[1] for r in labelled.groupBy(lang).count().orderBy(F.desc("count")).limit(200).collect()}
+    sizes = {r[0]: r[1] for r in labelled.groupBy(lang).count().collect()}
     rows = []
     if sizes:
-        drawn = F.pmod(F.xxhash64(F.lit("language sample"), F.col(key)), F.lit(1_000_000))
-        share = F.coalesce(*[F.when(F.col(lang) == name, F.lit(int(1e6 * min(1, sample / len(sizes) / n))))
-                             for name, n in sizes.items()])
-        rows = labelled.where(drawn <= share).select(text, lang).limit(sample).collect()
+        drawn = F.xxhash64(F.lit("language sample"), F.col(key), F.col(text)).alias("drawn")
+        each = max(LEAST, sample / len(sizes))
+        # Hashes are even over all of bigint, so the share below a bound is that of the rows.
+        bounds = F.create_map(*[F.lit(x) for name, n in sizes.items() for x in (name, int((min(1, each / n) - 0.5) * (2 ** 64 - 2048)))])
+        rows = labelled.select(text, lang, drawn).where(F.col("drawn") <= F.element_at(bounds, F.col(lang))).collect()
+        rows.sort(key=lambda r: (r.drawn, r[1]))
     keep = [c for c in df.columns if c not in ("lang_pred", "score", "accepted")]
     if not rows:
         return df.select(*keep, F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(False).alias("accepted"))

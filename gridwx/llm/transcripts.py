@@ -16,7 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MARKER = re.compile(r"\s*[#*<|\[]*\s*([^\W\d_]{1,20})\s*[\]|>*]*:[*]*\s?")
+# One to three words, the first of letters: "User:", "Speaker 1:", "**Customer Service**:".
+MARKER = re.compile(r"\s*[#*<|\[]*\s*([^\W\d_]{1,20}(?: [^\W_]{1,20}){0,2})\s*[\]|>*]*:[*]*\s?")
 TURNS = "array<struct<role:string,text:string>>"
 
 
@@ -55,17 +56,26 @@ class RoleModel:
         return [self.states[s] for s in reversed(path)]
 
     def turns(self, text: str | None) -> list[tuple[str, str]]:
-        """Role and text of every turn; the markers that the model knows are taken off."""
-        lines = [line for line in (text or "").split("\n") if line.strip()]
+        """Role and text of every turn; the markers that the model knows are taken off.
+
+        Blank lines within a turn stay, so paragraphs and code keep their form.
+        """
+        lines = (text or "").split("\n")
+        states = iter(self.roles([line for line in lines if line.strip()]))
         out: list[tuple[str, list[str]]] = []
-        for line, (role, begins) in zip(lines, self.roles(lines)):
+        for line in lines:
+            if not line.strip():
+                if out:
+                    out[-1][1].append("")
+                continue
+            role, begins = next(states, ("", False))
             marker = MARKER.match(line)
             if begins and marker and ("marker", marker[1].lower()) in self.shown:
                 line = line[marker.end():]
             if begins or not out or out[-1][0] != role:
                 out.append((role, []))
             out[-1][1].append(line)
-        return [(role, "\n".join(x for x in part if x)) for role, part in out]
+        return [(role, "\n".join(part).strip("\n")) for role, part in out] if self.states else []
 
 
 def learn_roles(labelled: DataFrame, lines: str = "lines", markers: int = 1000) -> RoleModel:
