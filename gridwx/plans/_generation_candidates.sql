@@ -17,12 +17,13 @@ vals AS (
     FROM named
     WHERE technology IS NOT NULL AND lower(technology) NOT LIKE '%total%'
 )
-SELECT area_code, day, technology, renewable_type, generation_mwh, mix_share, extracted_at, doc_id, pos
+SELECT area_code, day, technology, renewable_type, generation_mwh, mix_share, value, percentage, extracted_at, doc_id, pos
 FROM (
     SELECT area_code, TRY_CAST(substr(json_extract_string(v, '$.datetime'), 1, 10) AS DATE) AS day,
            technology, renewable_type,
            TRY_CAST(json_extract_string(v, '$.value') AS DOUBLE) AS generation_mwh,
            TRY_CAST(json_extract_string(v, '$.percentage') AS DOUBLE) AS mix_share,
+           json_extract_string(v, '$.value') AS value, json_extract_string(v, '$.percentage') AS percentage,
            extracted_at, doc_id, spos * 1000000 + vpos AS pos
     FROM vals
 )

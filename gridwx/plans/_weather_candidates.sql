@@ -18,13 +18,14 @@ positions AS (
                                        coalesce(len(me), 0), coalesce(len(pr), 0)) + 1)) AS i
     FROM arrays
 )
-SELECT site_code, day, temp_max_c, temp_min_c, temp_mean_c, precipitation_mm, extracted_at, doc_id, pos
+SELECT site_code, day, temp_max_c, temp_min_c, temp_mean_c, precipitation_mm, sent, extracted_at, doc_id, pos
 FROM (
     SELECT site_code, TRY_CAST(json_extract_string(t[i], '$') AS DATE) AS day,
            TRY_CAST(json_extract_string(mx[i], '$') AS DOUBLE) AS temp_max_c,
            TRY_CAST(json_extract_string(mn[i], '$') AS DOUBLE) AS temp_min_c,
            TRY_CAST(json_extract_string(me[i], '$') AS DOUBLE) AS temp_mean_c,
            TRY_CAST(json_extract_string(pr[i], '$') AS DOUBLE) AS precipitation_mm,
+           [json_extract_string(x, '$') FOR x IN [mx[i], mn[i], me[i], pr[i]]] AS sent,
            extracted_at, doc_id, spos * 1000000 + i AS pos
     FROM positions
 )

@@ -13,9 +13,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridwx.functions.dates import local_day
 from gridwx.operators.loess import binned_loess
 from gridwx.operators.upsert import MonthTable, after_watermark, instant
-from gridwx.plans import analytics, dashboard, gold, monitoring, quality, silver, stored
+from gridwx.plans import analytics, conformed, dashboard, demand_models, gold, monitoring, quality, silver, stored
 from gridwx.plans.incremental import DEMAND, GENERATION, WEATHER, full_build, midpoint_stamp, two_loads, upsert_readings
 from gridwx.plans.refresh import changed_facts, daily_refresh, gold_tables, load_documents, publish_if_clean, write_gold
 from gridwx.session import apply_settings, checkpoint_root, run_folder
@@ -665,3 +666,39 @@ def full_refresh_losses(spark: SparkSession, root: str) -> DataFrame:
     folder = run_folder(spark, "losses")
     landing.land(Landed(spark, root).raw_feed_documents, folder)
     return monitoring.full_refresh_losses(landing.read_landed(spark, folder))
+
+
+@job
+def feed_value_losses(spark: SparkSession, root: str) -> DataFrame:
+    """Raw values that become NULL in silver, per source, field and extraction month."""
+    return monitoring.feed_value_losses(valid_documents(spark, root))
+
+
+# ---- models of demand -----------------------------------------------------------------------------
+
+@job
+def demand_forecast_backtest(spark: SparkSession, root: str, start=None) -> DataFrame:
+    """Demand forecasts from ``start`` on beside measured demand; by default the latest demand month."""
+    t = Landed(spark, root)
+    demand = silver_demand(spark, root)
+    if start is None:
+        readings = t.demand_readings.where(F.col("area_code").isNotNull())
+        start = readings.agg(F.trunc(F.max(local_day("reading_time")), "month")).first()[0]
+    weather = gold.area_daily_weather(silver_weather(spark, root), t.weather_sites, t.grid_areas, count=None)
+    days = demand.join(weather, ["area_code", "day"], "left")
+    return demand_models.forecast_backtest(days, start)
+
+
+@job
+def demand_change_explained(spark: SparkSession, root: str) -> DataFrame:
+    """Each month's change in demand since the year before, split into temperature, calendar and the rest."""
+    return demand_models.change_explained(fact(spark, root), Landed(spark, root).holidays)
+
+
+@job
+def conform_technologies(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Store generation below ``folder`` with one name, id and type per technology; returns the names by title."""
+    generation = silver_generation(spark, root)
+    names = _written(conformed.conformed_names(generation), run_folder(spark, "names"))
+    write_gold(conformed.conformed_tables(generation, names), folder or _gold_folder(spark))
+    return names

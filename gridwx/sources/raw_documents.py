@@ -28,6 +28,12 @@ WEATHER_PAYLOAD = (
     "temperature_2m_min:array<string>,temperature_2m_mean:array<string>,precipitation_sum:array<string>>>>"
 )
 
+# The measures of a weather document and their silver columns.
+WEATHER_MEASURES = {
+    "temperature_2m_max": "temp_max_c", "temperature_2m_min": "temp_min_c",
+    "temperature_2m_mean": "temp_mean_c", "precipitation_sum": "precipitation_mm",
+}
+
 
 def parse_envelopes(docs: DataFrame) -> DataFrame:
     """doc_id, source_file, area_code, month, source, extracted_at, payload and a reason
@@ -84,27 +90,28 @@ def values_count(valid: DataFrame) -> F.Column:
     )
 
 
-def demand_rows(valid: DataFrame) -> DataFrame:
-    """One candidate row per value of the first demand series, with its document's stamp.
+def demand_values(valid: DataFrame) -> DataFrame:
+    """One row per value of the first demand series that names a day, the value as the text that was sent.
 
-    Columns: area_code, day, demand_mwh, extracted_at, doc_id, pos.
+    Columns: area_code, day, value, extracted_at, doc_id, pos.
     """
     docs = valid.where(F.col("source") == "grid_demand")
     series = F.try_element_at(F.from_json("payload", DEMAND_PAYLOAD)["included"], F.lit(1))["attributes"]["values"]
     rows = docs.select("area_code", "extracted_at", "doc_id", F.posexplode(series).alias("pos", "v"))
-    return rows.select(
-        "area_code",
-        local_day(F.col("v.datetime")).alias("day"),
-        lenient_double(F.col("v.value")).alias("demand_mwh"),
-        "extracted_at", "doc_id", "pos",
-    ).where(F.col("day").isNotNull())
+    return rows.select("area_code", local_day(F.col("v.datetime")).alias("day"), "v.value", "extracted_at", "doc_id", "pos",
+                       ).where(F.col("day").isNotNull())
 
 
-def generation_rows(valid: DataFrame) -> DataFrame:
-    """One candidate row per value of every non-total series.
+def demand_rows(valid: DataFrame) -> DataFrame:
+    """:func:`demand_values` with the value as the number ``demand_mwh``."""
+    return demand_values(valid).select(
+        "area_code", "day", lenient_double("value").alias("demand_mwh"), "extracted_at", "doc_id", "pos")
+
 
-    Columns: area_code, day, technology, renewable_type, generation_mwh, mix_share,
-    extracted_at, doc_id, pos.
+def generation_values(valid: DataFrame) -> DataFrame:
+    """One row per value of every non-total series, value and percentage as the text that was sent.
+
+    Columns: area_code, day, technology, renewable_type, value, percentage, extracted_at, doc_id, pos.
     """
     docs = valid.where(F.col("source") == "grid_generation")
     series = F.from_json("payload", GENERATION_PAYLOAD)["included"]
@@ -117,42 +124,43 @@ def generation_rows(valid: DataFrame) -> DataFrame:
         F.posexplode(F.col("s.attributes.values")).alias("vpos", "v"),
     )
     return v.select(
-        "area_code",
-        local_day(F.col("v.datetime")).alias("day"),
-        "technology", "renewable_type",
-        lenient_double(F.col("v.value")).alias("generation_mwh"),
-        lenient_double(F.col("v.percentage")).alias("mix_share"),
-        "extracted_at", "doc_id",
-        F.struct("spos", "vpos").alias("pos"),
+        "area_code", local_day(F.col("v.datetime")).alias("day"), "technology", "renewable_type", "v.value", "v.percentage",
+        "extracted_at", "doc_id", F.struct("spos", "vpos").alias("pos"),
     ).where(F.col("day").isNotNull())
 
 
-def weather_rows(valid: DataFrame) -> DataFrame:
-    """One candidate row per site and position of its daily arrays.
+def generation_rows(valid: DataFrame) -> DataFrame:
+    """:func:`generation_values` with the numbers ``generation_mwh`` and ``mix_share``."""
+    return generation_values(valid).select(
+        "area_code", "day", "technology", "renewable_type", lenient_double("value").alias("generation_mwh"),
+        lenient_double("percentage").alias("mix_share"), "extracted_at", "doc_id", "pos")
+
+
+def weather_values(valid: DataFrame) -> DataFrame:
+    """One row per site and position of its daily arrays, the measures as the text that was sent.
 
     Arrays align by position; a short or missing array gives NULL there, and the longest
     array sets the count (missing arrays are padded, never allowed to drop the rows).
-    Columns: site_code, day, temp_max_c, temp_min_c, temp_mean_c, precipitation_mm,
-    extracted_at, doc_id, pos.
+    Columns: site_code, day, the four measures under their names in the feed, extracted_at, doc_id, pos.
     """
     docs = valid.where(F.col("source") == "weather_daily")
     sites = docs.select(
         "extracted_at", "doc_id",
         F.posexplode(F.from_json("payload", WEATHER_PAYLOAD)).alias("spos", "s"),
     )
-    arrays = ["time", "temperature_2m_max", "temperature_2m_min", "temperature_2m_mean", "precipitation_sum"]
+    arrays = ["time", *WEATHER_MEASURES]
     zipped = F.arrays_zip(*[F.coalesce(F.col(f"s.daily.{a}"), F.array().cast("array<string>")).alias(a) for a in arrays])
     z = sites.select(
         F.col("s.ciudad").alias("site_code"), "extracted_at", "doc_id", "spos",
         F.posexplode(zipped).alias("tpos", "z"),
     )
     return z.select(
-        "site_code",
-        strict_date("z.time").alias("day"),
-        lenient_double(F.col("z.temperature_2m_max")).alias("temp_max_c"),
-        lenient_double(F.col("z.temperature_2m_min")).alias("temp_min_c"),
-        lenient_double(F.col("z.temperature_2m_mean")).alias("temp_mean_c"),
-        lenient_double(F.col("z.precipitation_sum")).alias("precipitation_mm"),
-        "extracted_at", "doc_id",
+        "site_code", strict_date("z.time").alias("day"), *[f"z.{m}" for m in WEATHER_MEASURES], "extracted_at", "doc_id",
         F.struct("spos", "tpos").alias("pos"),
     ).where(F.col("day").isNotNull() & F.col("site_code").isNotNull())
+
+
+def weather_rows(valid: DataFrame) -> DataFrame:
+    """:func:`weather_values` with the numbers temp_max_c, temp_min_c, temp_mean_c and precipitation_mm."""
+    numbers = [lenient_double(m).alias(name) for m, name in WEATHER_MEASURES.items()]
+    return weather_values(valid).select("site_code", "day", *numbers, "extracted_at", "doc_id", "pos")
