@@ -2,8 +2,9 @@
 
 An inverted index of the test items is searched with passages of every text. Scores are
 BM25, scaled so that an item scores 1 on itself. As in block-max WAND, the highest weights
-of a block of postings bound what its items can score, and blocks below the threshold are skipped. An item that does is confirmed if the passage holds the five-word
-runs of both its question and its answer; a shorter question or answer is one run of its own length.
+of a block of postings bound what its items can score, and blocks below the threshold are
+skipped. An item that reaches it is confirmed if the passage holds the five-word runs of both
+its question and its answer; a shorter question or answer is one run of its own length.
 """
 
 from __future__ import annotations
@@ -11,7 +12,8 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
-from itertools import repeat
+from functools import reduce
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
@@ -19,6 +21,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridwx.llm.tables import staged, staged_rows
+
 PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 FOLD = bytes.maketrans(bytes(range(65, 91)) + PUNCTUATION, bytes(range(97, 123)) + b" " * len(PUNCTUATION))
 RUN = 5
@@ -119,16 +123,27 @@ def find_items(df: DataFrame, items: DataFrame, text: str = "text", item_key: st
                threshold: float = 0.6, overlap: float = 0.8, block_size: int = 1000) -> DataFrame:
     """Add ``found``: the test items that each text contains, with score, overlaps and position.
 
-    Items are indexed ``block_size`` at a time, so workers hold a bounded index however
-    many there are; texts pass every block. NULL and empty texts contain nothing, and items without words are not found.
-    A column named ``found`` is replaced.
+    Items are indexed ``block_size`` at a time. With more items than that, texts are written once and searched for
+    each block in a job of its own, so workers hold one bounded index however many items there are. NULL and
+    empty texts contain nothing, and items without words are not found. A column named ``found`` is replaced.
     """
     out = df.select(*[c for c in df.columns if c != "found"])
-    found = F.expr(f"cast(array() as {FOUND})")
-    for block in item_blocks(items, item_key, item_text, block_size):
-        index = df.sparkSession.sparkContext.broadcast(ItemIndex(block, threshold))
-        found = F.concat(found, _searcher(index, overlap)(F.col(text)))
-    return out.withColumn("found", found)
+    nothing = F.expr(f"cast(array() as {FOUND})")
+    blocks = item_blocks(items, item_key, item_text, block_size)
+    first, second = next(blocks, None), next(blocks, None)
+    context = df.sparkSession.sparkContext
+    if first is None:
+        return out.withColumn("found", nothing)
+    if second is None:
+        return out.withColumn("found", _searcher(context.broadcast(ItemIndex(first, threshold)), overlap)(F.col(text)))
+    rows, row = staged_rows(out, "texts")
+    hits = []
+    for block in chain((first, second), blocks):
+        index = context.broadcast(ItemIndex(block, threshold))
+        hits.append(staged(rows.select(row, F.explode(_searcher(index, overlap)(F.col(text))).alias("found")), "items"))
+        index.destroy()
+    found = reduce(DataFrame.unionByName, hits).groupBy(row).agg(F.array_sort(F.collect_list("found")).alias("found"))
+    return rows.join(found, row, "left").withColumn("found", F.coalesce("found", nothing)).drop(row)
 
 
 def _searcher(index: Broadcast, overlap: float):

@@ -106,6 +106,16 @@ def test_items_are_found_whole(spark):
         found = find_items(df, spark.createDataFrame(items, "item_id bigint, text string"), block_size=size)
         got = found.select("doc_id", F.explode("found.item_id").alias("item")).collect()
         assert sorted((r.doc_id, r.item) for r in got) == [(100 + i, i) for i in range(12)]
+        assert found.count() == df.count() and found.columns == [*df.columns, "found"]
+
+
+def test_many_blocks_of_items_keep_repeated_rows_and_missing_texts(spark):
+    items = [(i, " ".join(f"q{i}x{k}" for k in range(12))) for i in range(5)]
+    both = f"{items[4][1]} w1 w2 {items[0][1]}"
+    df = spark.createDataFrame([(1, both, "en", None), (1, both, "en", None), (None, None, None, None), (2, "", "en", "s")], SCHEMA)
+    got = find_items(df, spark.createDataFrame(items, "item_id bigint, text string"), block_size=2).collect()
+    assert sorted([f.item_id for f in r.found] for r in got) == [[], [], [0, 4], [0, 4]]
+    assert find_items(df, spark.createDataFrame([], "item_id bigint, text string")).where("size(found) = 0").count() == 4
 
 
 def test_short_items_are_found_whole(spark):
