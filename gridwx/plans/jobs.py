@@ -697,8 +697,11 @@ def demand_change_explained(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def conform_technologies(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Store generation below ``folder`` with one name, id and type per technology; returns the names by title."""
+    """Store generation below ``folder`` with one name, id and type per technology; returns the names by title.
+
+    The folder is the tables' own: the daily job publishes only its own tables to its gold folder.
+    """
     generation = silver_generation(spark, root)
     names = _written(conformed.conformed_names(generation), run_folder(spark, "names"))
-    write_gold(conformed.conformed_tables(generation, names), folder or _gold_folder(spark))
+    write_gold(conformed.conformed_tables(generation, names), folder or os.path.join(checkpoint_root(spark), "conformed"))
     return names

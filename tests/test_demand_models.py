@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-import os
 import random
 from statistics import mean, median
 
@@ -133,9 +132,9 @@ def test_spellings_share_name_id_and_type_and_totals_stay(spark):
 
 def test_conformed_generation_keeps_daily_totals(spark, odd_dir):
     folder = run_folder(spark, "conformed")
-    jobs.conform_technologies(spark, odd_dir, os.path.join(folder, "gold"))
-    stored = read_gold(spark, os.path.join(folder, "gold"), "fact_conformed_generation")
-    ids = read_gold(spark, os.path.join(folder, "gold"), "dim_conformed_technology").select("technology_id")
+    jobs.conform_technologies(spark, odd_dir, folder)
+    stored = read_gold(spark, folder, "fact_conformed_generation")
+    ids = read_gold(spark, folder, "dim_conformed_technology").select("technology_id")
     assert ids.count() == ids.distinct().count() > 0
     totals = [{(r[0], r[1]): r[2] for r in rows.groupBy("area_code", "day").sum("generation_mwh").collect()}
               for rows in (stored, jobs.latest_generation_readings(spark, odd_dir))]
