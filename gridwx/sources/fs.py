@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder; fails when there is nothing at ``path``."""
+    fs, p = _fs_path(spark, path)
+    return bool(fs.getFileStatus(p).isDirectory())
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
     fs, p = _fs_path(spark, path)

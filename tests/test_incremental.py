@@ -99,6 +99,12 @@ def test_document_stream_restarts_and_matches_batch(spark, small_dir):
     assert_same_rows(streamed, batch)
 
 
+def test_document_stream_reads_a_table_of_several_files(spark, small_dir):
+    root = run_folder(spark, "stream-docs-folder")
+    _split_files(spark, os.path.join(small_dir, "raw_feed_documents.parquet"), os.path.join(root, "raw_feed_documents.parquet"), "doc_id", 3)
+    assert_same_rows(jobs.stream_raw_documents(spark, root).toPandas(), jobs.ingest_demand_documents(spark, small_dir).toPandas())
+
+
 def test_reading_stream_absorbs_out_of_order_rows(spark, small_dir):
     state = run_folder(spark, "stream-readings-test")
     src = os.path.join(state, "input")
