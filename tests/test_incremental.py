@@ -115,6 +115,12 @@ def test_reading_stream_absorbs_out_of_order_rows(spark, small_dir):
     assert_same_rows(streamed, jobs.latest_demand_readings(spark, small_dir).toPandas())
 
 
+def test_reading_stream_reads_a_table_of_several_files(spark, small_dir):
+    root = run_folder(spark, "stream-readings-folder")
+    _split_files(spark, os.path.join(small_dir, "demand_readings.parquet"), os.path.join(root, "demand_readings.parquet"), "reading_id", 3)
+    assert_same_rows(jobs.stream_reading_upserts(spark, root).toPandas(), jobs.latest_demand_readings(spark, small_dir).toPandas())
+
+
 def test_new_stream_checkpoint_goes_on_with_the_table(spark, small_dir):
     state = run_folder(spark, "stream-new-checkpoint")
     src = os.path.join(state, "input")
