@@ -9,7 +9,7 @@ client, a replay of recorded responses, or a test double all plug in the same wa
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -81,18 +81,24 @@ def run_chunks(runs: DataFrame) -> DataFrame:
     return month_chunks(run_ranges(runs), keep=("run_id", "source"))
 
 
-def request_plan(runs: DataFrame, areas: DataFrame, sites: DataFrame) -> DataFrame:
+def request_plan(runs: DataFrame, areas: DataFrame, sites: DataFrame, newest_only: bool = False) -> DataFrame:
     """One request per (run, chunk, selected source, target area or site).
 
     Grid sources target every area; the weather source targets every site, tagged with
     its area. The output is by definition every chunk times every target of its kind;
     the product is salted, so no single task holds all requests of one kind.
+
+    With ``newest_only`` the plan has only the requests that :func:`newest_per_file` keeps.
+    As a run targets every area, the newest run of a source and month is the newest for
+    each of its files; it is chosen before the product, which then no longer grows with the runs.
     """
     spark = runs.sparkSession
     selection = spark.createDataFrame(
         [(k, s) for k, v in SOURCE_GROUPS.items() for s in v], "requested string, source string")
     chunks = run_chunks(runs).withColumnRenamed("source", "requested")
     chosen = chunks.join(F.broadcast(selection), "requested", "inner").drop("requested")
+    if newest_only:
+        chosen = newest_per_file(chosen, runs, by=("source",))
     grid_targets = areas.select("area_code", F.lit(None).cast("string").alias("site_code"),
                                 F.lit("grid").alias("_kind")).distinct()
     site_area = sites.join(
@@ -221,19 +227,19 @@ def envelope(df: DataFrame, source: str | F.Column, extracted_at, payload: str =
 REQUEST_KEYS = ("source", "area_code", "site_code", "chunk_start", "chunk_end")
 
 
-def newest_per_file(spec: DataFrame, runs: DataFrame) -> DataFrame:
-    """Only the requests of the newest run for each landed file (source, area, month).
+def newest_per_file(spec: DataFrame, runs: DataFrame, by: Sequence[str] = ("source", "area_code")) -> DataFrame:
+    """Only the requests of the newest run for each landed file: ``by`` and the month.
 
     A re-extraction replaces the month's file, so when a batch of runs is replayed at
     once the older runs' requests for the same file would be overwritten; they are not
     fetched. The choice is made on (file, run) pairs, a short list per file.
     """
     stamps = distinct_runs(runs).select("run_id", "run_ts")
-    files = spec.select("run_id", "source", "area_code", F.date_format("chunk_start", "yyyy-MM").alias("_month")).distinct()
-    newest = latest_by_key(files.join(stamps, "run_id", "inner"), ["source", "area_code", "_month"], ["run_ts", "run_id"])
-    keep = newest.select("run_id", "source", "area_code", "_month")
+    files = spec.select("run_id", *by, F.date_format("chunk_start", "yyyy-MM").alias("_month")).distinct()
+    newest = latest_by_key(files.join(stamps, "run_id", "inner"), [*by, "_month"], ["run_ts", "run_id"])
+    keep = newest.select("run_id", *by, "_month")
     tagged = spec.withColumn("_month", F.date_format("chunk_start", "yyyy-MM"))
-    cond = [tagged[k].eqNullSafe(keep[k]) for k in ("run_id", "source", "area_code", "_month")]
+    cond = [tagged[k].eqNullSafe(keep[k]) for k in ("run_id", *by, "_month")]
     return tagged.join(keep, cond, "left_semi").drop("_month")
 
 
@@ -271,6 +277,7 @@ def fetch_and_land(spec: DataFrame, transport: Transport, runs: DataFrame, folde
     storage instead of calling the services again.
     """
     path = f"{folder}/responses"
-    fetch(spec, transport, partitions).write.mode("overwrite").parquet(path)
+    # Landing needs neither addresses nor parameters.
+    fetch(spec, transport, partitions).drop("address", "params").write.mode("overwrite").parquet(path)
     stored = spec.sparkSession.read.parquet(path)
     return land_responses(stored, runs)

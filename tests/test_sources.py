@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gridwx.plans import jobs, silver
 from gridwx.session import run_folder
-from gridwx.sources import extract, landing
+from gridwx.sources import extract, fs, landing
 from gridwx.sources import raw_documents as raw
 from gridwx.sources.raw_files import read_raw_files, write_raw_files
 from gridwx.sources.tables import Landed
@@ -38,6 +38,29 @@ def test_raw_files_round_trip(spark, small_dir):
     assert again[one.first().source_file] == '{"extracted_at": null}'
 
 
+def test_areas_of_a_month_share_files(spark):
+    # Made-up documents for the test.
+    docs = [(f"raw/grid_demand/A-{i}/2025-0{m}.json", f'{{"area":\t{i}}}') for i in range(40) for m in (1, 2)]
+    root = os.path.join(run_folder(spark, "raw-areas"), "raw")
+    write_raw_files(spark.createDataFrame(docs, "source_file string, body string").repartition(8), root)
+    assert sorted((r.source_file, r.body) for r in read_raw_files(spark, root).collect()) == sorted(docs)
+    assert len([f for f in fs.modification_times(spark, root) if f.endswith(".txt")]) < 10
+
+
+def test_newest_requests_are_chosen_before_the_plan_is_spread(spark):
+    stamp = lambda day: dt.datetime(2025, 3, day, 6)
+    march = (dt.date(2025, 2, 20), dt.date(2025, 3, 5))
+    runs = spark.createDataFrame(
+        [(1, stamp(9), "all", None, None), (2, stamp(12), "grid", *march), (3, stamp(12), "grid_demand", None, None), (4, stamp(2), "weather", *march)],
+        "run_id bigint, run_ts timestamp, source string, range_start date, range_end date")
+    areas = spark.createDataFrame([(1, "A"), (2, "B")], "area_id bigint, area_code string")
+    sites = spark.createDataFrame([("S", 1), ("T", 2), ("U", 9)], "site_code string, area_id bigint")
+    whole = extract.newest_per_file(extract.request_plan(runs, areas, sites), runs)
+    newest = extract.request_plan(runs, areas, sites, newest_only=True)
+    text = lambda df: sorted(map(str, df.collect()))
+    assert text(newest) == text(whole.select(*newest.columns)) and newest.count() == 14
+
+
 def test_fetch_retries_then_lands(spark):
     # Made-up service replies for the test: each address fails once, then answers.
     runs = spark.createDataFrame([(1, dt.datetime(2025, 3, 9, 6), "grid_demand", None, None)],
